@@ -66,20 +66,27 @@ KNOWN_USER_COLUMNS = [
 ]
 
 
+_COPY_ORDER = ["created_at"] + [c for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "created_at")]
+
+
+def kept_copy() -> Column:
+    """The row as a struct ordered so that ``max`` picks the copy to keep: the
+    latest ``created_at``, further ties going to the largest other columns."""
+    return F.struct(*[F.col(c) for c in _COPY_ORDER])
+
+
 def dedup_transactions(tx: DataFrame) -> DataFrame:
     """One row per ``transaction_id``, always a whole copy of one source row.
 
-    Of conflicting copies the one with the latest ``created_at`` wins, further
-    ties going to the largest remaining columns, so a rebuild gives the same
-    rows. Taking the max of a struct keeps the row whole and aggregates
-    partially on the map side, so exact copies collapse before the shuffle.
+    The choice among conflicting copies is fixed (see ``kept_copy``), so a
+    rebuild gives the same rows. Taking the max of a struct keeps the row whole
+    and aggregates partially on the map side, so exact copies collapse before
+    the shuffle.
     """
-    others = [c for c in TRANSACTION_COLUMNS if c not in ("transaction_id", "created_at")]
-    row = F.struct(*[F.col(c) for c in ["created_at", *others]])
     return (
         tx.groupBy("transaction_id")
-        .agg(F.max(row).alias("_row"))
-        .select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in ["created_at", *others]])
+        .agg(F.max(kept_copy()).alias("_row"))
+        .select("transaction_id", *[F.col(f"_row.{c}").alias(c) for c in _COPY_ORDER])
         .select(*TRANSACTION_COLUMNS)
     )
 

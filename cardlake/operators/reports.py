@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import money_mean, money_sum, round_half_up, truncate_ntz
 from cardlake.functions.money import exact_mean
-from cardlake.operators.clean import join_known_users, lookback_filter
+from cardlake.operators.clean import join_known_users, kept_copy, lookback_filter
 
 
 def total_transactions(tx: DataFrame) -> DataFrame:
@@ -178,3 +178,29 @@ SELECT any_value(u.username) AS username, any_value(u.country) AS country,
 FROM pay_transactions t JOIN pay_users u ON t.user_id = u.user_id
 GROUP BY t.user_id ORDER BY total_spent DESC NULLS LAST, t.user_id ASC LIMIT 5
 """
+
+
+
+def silver_drop_report(tx: DataFrame) -> DataFrame:
+    """Where every raw row goes in one cleaned-layer build.
+
+    Four rows by reason: ``duplicate_id`` (rows beyond the first per id),
+    ``null_amount``, ``non_positive_amount`` and ``kept``, which add up to the
+    table's row count. The kept copy per id is the one the cleaned layer keeps
+    (latest ``created_at``, then the other columns), and one shuffle on the id
+    serves the whole report.
+    """
+    per_id = tx.groupBy("transaction_id").agg(
+        F.max(kept_copy()).alias("_row"), F.count(F.lit(1)).alias("copies")
+    )
+    amount = F.col("_row.amount")
+    totals = per_id.agg(
+        F.sum(F.col("copies") - 1).alias("duplicate_id"),
+        F.count_if(amount.isNull()).alias("null_amount"),
+        F.count_if(amount <= 0).alias("non_positive_amount"),
+        F.count_if(amount > 0).alias("kept"),
+    )
+    reasons = ["duplicate_id", "null_amount", "non_positive_amount", "kept"]
+    return totals.select(
+        *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in reasons]
+    ).unpivot([], reasons, "reason", "row_count")

@@ -14,6 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.operators import clean, marts, quality, reports
+from cardlake.plans import batch
+from cardlake.session import new_run_dir
+from cardlake.sources import layers
 from cardlake.sources.tables import read_events, read_transactions, read_users
 
 RUN_DATE = dt.date(2026, 3, 3)
@@ -153,3 +156,66 @@ def contract_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx, users = _tx(spark, data_dir), _users(spark, data_dir)
     stg = clean.stg_transactions(tx, users)
     return quality.contract_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg))
+
+
+def silver_drop_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.silver_drop_report(_tx(spark, data_dir))
+
+
+# Batch jobs that write layers --------------------------------------------------
+# Each run writes under a fresh folder of the shared root named by
+# ``spark.checkpoint.dir`` and returns DataFrames over what it wrote.
+
+
+def bronze_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "bronze_snapshot")
+    tables = {batch.USERS: _users(spark, data_dir), batch.TRANSACTIONS: _tx(spark, data_dir)}
+    return layers.bronze_snapshot(spark, tables, f"{root}/bronze", RUN_DATE)
+
+
+def _transform(spark: SparkSession, data_dir: str, job: str) -> batch.TransformResult:
+    root = new_run_dir(spark, job)
+    return batch.transform_run(
+        spark,
+        _tx(spark, data_dir),
+        _users(spark, data_dir),
+        f"{root}/bronze",
+        f"{root}/silver",
+        RUN_DATE,
+        PROCESSED_AT,
+    )
+
+
+def transform_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transform(spark, data_dir, "transform_run").profile
+
+
+def layer_row_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transform(spark, data_dir, "layer_row_counts").layer_counts
+
+
+def silver_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transform(spark, data_dir, "silver_transactions").silver
+
+
+def category_bucket_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _transform(spark, data_dir, "category_bucket_profile").profile
+
+
+def marts_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "marts_refresh")
+    tables = {batch.USERS: _users(spark, data_dir), batch.TRANSACTIONS: _tx(spark, data_dir)}
+    layers.bronze_snapshot(spark, tables, f"{root}/bronze", RUN_DATE)
+    tx, users = batch.read_snapshots(spark, f"{root}/bronze", RUN_DATE)
+    return batch.marts_refresh(spark, tx, users, f"{root}/marts").relation_counts
+
+
+def sql_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch.sql_views(spark, _tx(spark, data_dir), _users(spark, data_dir))
+
+
+def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "daily_batch_run")
+    return batch.daily_batch_run(
+        spark, _tx(spark, data_dir), _users(spark, data_dir), root, RUN_DATE, AS_OF
+    )
