@@ -18,6 +18,8 @@ from cardlake.plans import batch
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
 from cardlake.sources.tables import read_events, read_transactions, read_users
+from cardlake.sources.topic import FileTopic
+from cardlake.streaming import consumer, decode
 
 RUN_DATE = dt.date(2026, 3, 3)
 AS_OF = dt.datetime(2026, 3, 3, 0, 0, 0)
@@ -219,3 +221,73 @@ def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.daily_batch_run(
         spark, _tx(spark, data_dir), _users(spark, data_dir), root, RUN_DATE, AS_OF
     )
+
+
+# The transaction feed, consumer side ------------------------------------------------
+# Streaming jobs read ``pay_events.parquet`` of ``data_dir`` as a replay of the
+# topic, drain it with an ``availableNow`` trigger and return what they wrote.
+
+
+def _topic(data_dir: str) -> FileTopic:
+    return FileTopic(path=data_dir.rstrip("/"), glob="pay_events.parquet")
+
+
+def _consumer_paths(spark: SparkSession, job: str) -> consumer.ConsumerPaths:
+    return consumer.ConsumerPaths(new_run_dir(spark, job))
+
+
+def decode_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.decode_events(read_events(spark, data_dir))
+
+
+def unparseable_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "unparseable_events")
+    consumer.run_to_end(consumer.start_alerts_and_quarantine(spark, _topic(data_dir), paths))
+    return consumer.read_quarantine(spark, paths)
+
+
+def fraud_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "fraud_alerts")
+    consumer.run_to_end(consumer.start_alerts_and_quarantine(spark, _topic(data_dir), paths))
+    return consumer.read_alerts(spark, paths)
+
+
+def running_category_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "running_category_stats")
+    consumer.run_to_end(consumer.start_category_stats(spark, _topic(data_dir), paths))
+    return consumer.order_stats(consumer.read_category_stats(spark, paths))
+
+
+def running_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "running_totals")
+    consumer.run_to_end(consumer.start_category_stats(spark, _topic(data_dir), paths))
+    return consumer.running_totals(consumer.read_category_stats(spark, paths))
+
+
+def running_category_stats_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "running_category_stats_dedup")
+    consumer.run_to_end(consumer.start_category_stats(spark, _topic(data_dir), paths, dedup=True))
+    return consumer.order_stats(consumer.read_category_stats(spark, paths))
+
+
+def consume_transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "consume_transaction_stream")
+    for q in consumer.consume_transaction_stream(spark, _topic(data_dir), paths):
+        consumer.run_to_end(q)
+    return consumer.order_stats(consumer.read_category_stats(spark, paths))
+
+
+def stream_hourly_category_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "stream_hourly_category_summary")
+    consumer.run_to_end(consumer.start_hourly_summary(spark, _topic(data_dir), paths))
+    return consumer.read_hourly_summary(spark, paths)
+
+
+def periodic_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return consumer.periodic_snapshots(decode.decode_events(read_events(spark, data_dir)), every=50)
+
+
+def live_summary_every_50_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _consumer_paths(spark, "live_summary")
+    consumer.run_to_end(consumer.start_live_summary(spark, _topic(data_dir), paths, every=50))
+    return consumer.read_live_summary(spark, paths)
