@@ -343,3 +343,75 @@ ACCEPTED_VALUES_CHECK_SQL = " UNION ALL ".join(
         ),
     ]
 )
+
+
+def _sql_dup(table: str, column: str, alias: str) -> str:
+    return (
+        f"{alias} AS (SELECT {column} AS k FROM {table} WHERE {column} IS NOT NULL "
+        f"GROUP BY {column} HAVING count(*) > 1)"
+    )
+
+
+def _sql_tags(rules: list[tuple[str, str]]) -> str:
+    cases = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in rules)
+    return f"list_sort(list_filter([{cases}], lambda x: x IS NOT NULL))"
+
+
+VALIDATE_USERS_CONSTRAINTS_SQL = (
+    "WITH "
+    + ", ".join(
+        [
+            _sql_dup("pay_users", "user_id", "du"),
+            _sql_dup("pay_users", "username", "dn"),
+            _sql_dup("pay_users", "email", "de"),
+        ]
+    )
+    + " SELECT u.user_id, u.username, u.email, u.country, u.age, u.created_at, "
+    + _sql_tags(
+        [
+            ("user_id_null", "u.user_id IS NULL"),
+            ("user_id_duplicate", "du.k IS NOT NULL"),
+            ("username_null", "u.username IS NULL"),
+            ("username_too_long", "length(u.username) > 50"),
+            ("username_duplicate", "dn.k IS NOT NULL"),
+            ("email_null", "u.email IS NULL"),
+            ("email_too_long", "length(u.email) > 100"),
+            ("email_duplicate", "de.k IS NOT NULL"),
+            ("country_null", "u.country IS NULL"),
+            ("country_too_long", "length(u.country) > 50"),
+            ("age_null", "u.age IS NULL"),
+            ("age_out_of_range", "NOT (u.age BETWEEN 18 AND 90)"),
+            ("created_at_null", "u.created_at IS NULL"),
+        ]
+    )
+    + " AS violations FROM pay_users u LEFT JOIN du ON u.user_id = du.k"
+    " LEFT JOIN dn ON u.username = dn.k LEFT JOIN de ON u.email = de.k"
+)
+
+VALIDATE_TRANSACTIONS_CONSTRAINTS_SQL = (
+    "WITH "
+    + _sql_dup("pay_transactions", "transaction_id", "dt")
+    + ", ku AS (SELECT DISTINCT user_id AS k FROM pay_users WHERE user_id IS NOT NULL)"
+    + " SELECT t.*, "
+    + _sql_tags(
+        [
+            ("transaction_id_null", "t.transaction_id IS NULL"),
+            ("transaction_id_duplicate", "dt.k IS NOT NULL"),
+            ("user_id_null", "t.user_id IS NULL"),
+            ("user_id_unknown", "t.user_id IS NOT NULL AND ku.k IS NULL"),
+            ("amount_null", "t.amount IS NULL"),
+            ("currency_null", "t.currency IS NULL"),
+            ("currency_too_long", "length(t.currency) > 3"),
+            ("category_null", "t.category IS NULL"),
+            ("category_too_long", "length(t.category) > 50"),
+            ("merchant_null", "t.merchant IS NULL"),
+            ("merchant_too_long", "length(t.merchant) > 100"),
+            ("status_null", "t.status IS NULL"),
+            ("status_too_long", "length(t.status) > 20"),
+            ("is_fraud_null", "t.is_fraud IS NULL"),
+            ("created_at_null", "t.created_at IS NULL"),
+        ]
+    )
+    + " AS violations FROM pay_transactions t LEFT JOIN dt ON t.transaction_id = dt.k"
+    " LEFT JOIN ku ON t.user_id = ku.k"
+)

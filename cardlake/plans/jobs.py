@@ -13,13 +13,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.operators import clean, marts, quality, reports
+from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports
 from cardlake.plans import batch
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
 from cardlake.sources.tables import read_events, read_transactions, read_users
 from cardlake.sources.topic import FileTopic
-from cardlake.streaming import consumer, decode
+from cardlake.streaming import consumer, decode, feed
 
 RUN_DATE = dt.date(2026, 3, 3)
 AS_OF = dt.datetime(2026, 3, 3, 0, 0, 0)
@@ -291,3 +291,76 @@ def live_summary_every_50_messages_job(spark: SparkSession, data_dir: str) -> Da
     paths = _consumer_paths(spark, "live_summary")
     consumer.run_to_end(consumer.start_live_summary(spark, _topic(data_dir), paths, every=50))
     return consumer.read_live_summary(spark, paths)
+
+
+# The transaction feed, producer side ------------------------------------------------
+
+# Position of an example stored cursor.
+PAGE_POSITION = (dt.datetime(2026, 2, 15, 12, 0, 0), "")
+
+
+def feed_cursor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_cursor(_tx(spark, data_dir))
+
+
+def feed_extract_page_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    at, tid = PAGE_POSITION
+    return feed.feed_extract_page(_tx(spark, data_dir), _users(spark, data_dir), at, tid, feed.PAGE_LIMIT)
+
+
+def feed_drain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_drain(_tx(spark, data_dir), _users(spark, data_dir), feed.PAGE_LIMIT)
+
+
+def encode_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.encode_events(feed.feed_candidates(_tx(spark, data_dir), _users(spark, data_dir)))
+
+
+def publish_transaction_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "publish_transaction_feed")
+    sink = FileTopic(path=f"{root}/topic")
+    query = feed.publish_transaction_feed(
+        spark, data_dir.rstrip("/"), _users(spark, data_dir), sink, f"{root}/producer",
+        tx_glob="pay_transactions.parquet",
+    )
+    consumer.run_to_end(query)
+    return feed.read_published(spark, sink)
+
+
+# Table rules ------------------------------------------------------------------------
+
+
+def validate_users_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "validate_users_constraints")
+    tagged = quality.validate_users_constraints(_users(spark, data_dir))
+    valid, quarantined = layers.write_with_quarantine(tagged, f"{root}/users")
+    return valid.unionByName(quarantined)
+
+
+def validate_transactions_constraints_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "validate_transactions_constraints")
+    tagged = quality.validate_transactions_constraints(_tx(spark, data_dir), _users(spark, data_dir))
+    valid, quarantined = layers.write_with_quarantine(tagged, f"{root}/transactions")
+    return valid.unionByName(quarantined)
+
+
+# Analytics ---------------------------------------------------------------------------
+
+
+def approx_daily_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_daily_unique_users(_stg(spark, data_dir))
+
+
+def approx_category_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = clean.silver_transactions(_tx(spark, data_dir), _users(spark, data_dir), PROCESSED_AT)
+    return analytics.approx_category_amount_quantiles(silver)
+
+
+def transaction_zscore_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.transaction_zscore_outliers(_stg(spark, data_dir))
+
+
+def fraud_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_run_dir(spark, "fraud_classifier")
+    result = fraud_model.train_and_score(_tx(spark, data_dir), _users(spark, data_dir), f"{root}/model")
+    return result.scores.select("transaction_id", "fraud_score")

@@ -131,3 +131,16 @@ def publish_table(df: DataFrame, location: str, view_name: str | None = None) ->
     if view_name:
         published.createOrReplaceTempView(view_name)
     return published, count
+
+
+def write_with_quarantine(tagged: DataFrame, location: str) -> tuple[DataFrame, DataFrame]:
+    """Write rows tagged with ``violations`` in one pass: rows without any go to
+    the valid folder, the rest to the quarantine folder. Returns both, read back
+    from the committed version."""
+    spark = tagged.sparkSession
+    flagged = tagged.withColumn("_valid", F.size("violations") == 0)
+    path, _ = write_version(flagged, location, partition_by=["_valid"])
+    schema = T.StructType(tagged.schema.fields + [T.StructField("_valid", T.BooleanType())])
+    written = spark.read.schema(schema).parquet(path)
+    cols = tagged.columns
+    return written.where(F.col("_valid")).select(*cols), written.where(~F.col("_valid")).select(*cols)
