@@ -263,6 +263,7 @@ def publish_transaction_feed(
     available_now: bool = True,
     interval: str = "5 seconds",
     max_files_per_trigger: int | None = None,
+    recursive: bool = False,
 ):
     """The producer job: publish every known-user transaction once.
 
@@ -280,6 +281,8 @@ def publish_transaction_feed(
         reader = reader.option("pathGlobFilter", tx_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     rows = feed_candidates(reader.parquet(tx_folder), users)
     topic = sink.topic if isinstance(sink, KafkaTopic) else TOPIC
 
