@@ -182,20 +182,33 @@ def silver_transactions(
     )
 
 
-def stg_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
-    """Staging: positive amounts joined to users, calendar features and bucket.
+STG_CORE_COLUMNS = [c for c in STG_COLUMNS if c not in USER_ATTRIBUTES]
 
-    Raw text is kept and repeated rows stay; the marts read this relation.
+
+def stg_core(tx: DataFrame) -> DataFrame:
+    """Staging without the user attributes: positive amounts, calendar features
+    and bucket, one row per staged row.
+
+    ``user_id`` is the key of the users table, so the left join of staging
+    neither adds nor drops rows; aggregates that need no user attribute read
+    this relation and skip a join as large as the transactions table.
     """
     return (
         tx.transform(positive_amounts)
-        .transform(lambda d: enrich_with_users(d, users))
         .transform(staging_time_features)
         .transform(with_amount_bucket)
-        .select(*STG_COLUMNS)
+        .select(*STG_CORE_COLUMNS)
     )
 
 
+def stg_transactions(tx: DataFrame, users: DataFrame) -> DataFrame:
+    """Staging: positive amounts joined to users, calendar features and bucket.
+
+    Raw text is kept and repeated rows stay; the marts read this relation.
+    """
+    return enrich_with_users(stg_core(tx), users).select(*STG_COLUMNS)
+
+
 def lookback_filter(
     tx: DataFrame, as_of: dt.datetime, hours: int, inclusive: bool = False
 ) -> DataFrame:

@@ -45,37 +45,65 @@ def high_value_threshold(stg: DataFrame, k: float = 2.0) -> Column:
     ).scalar()
 
 
-def user_metrics(stg: DataFrame, k: float = 2.0) -> DataFrame:
+def user_metrics(stg: DataFrame, users: DataFrame | None = None, k: float = 2.0) -> DataFrame:
     """Per user: counts, spend statistics, fraud count, first and last activity,
     favourite category, weekend share and the high-value flag. Orphans are kept
-    with NULL attributes; users without staged rows are absent."""
+    with NULL attributes; users without staged rows are absent.
+
+    With ``users`` given, ``stg`` needs no user attributes: rows are aggregated
+    per ``user_id`` first and the attributes join one row per user afterwards,
+    so the join never sees individual transactions.
+    """
     n = F.count(F.lit(1))
     threshold = high_value_threshold(stg, k)
     mean = exact_mean("amount")
+    attributes = (
+        []
+        if users is not None
+        else [F.any_value(c).alias(c) for c in ("username", "country", "age")]
+    )
+    per_user = stg.groupBy("user_id").agg(
+        *attributes,
+        n.alias("total_transactions"),
+        money_sum("amount").alias("total_spent"),
+        F.round(mean, 2).cast("decimal(16,2)").alias("avg_transaction"),
+        F.max("amount").alias("max_transaction"),
+        stddev_rounded("amount").alias("stddev_amount"),
+        F.count_if(F.col("is_fraud")).alias("fraud_count"),
+        F.min("created_at").alias("first_transaction_at"),
+        F.max("created_at").alias("last_transaction_at"),
+        F.mode("category", deterministic=True).alias("top_category"),
+        pct(F.count_if(F.col("is_weekend")), n).alias("weekend_tx_pct"),
+        mean.cast("double").alias("_mean"),
+    )
+    if users is not None:
+        per_user = per_user.join(users.select("user_id", "username", "country", "age"), "user_id", "left")
     return (
-        stg.groupBy("user_id")
-        .agg(
-            F.any_value("username").alias("username"),
-            F.any_value("country").alias("country"),
-            F.any_value("age").alias("age"),
-            n.alias("total_transactions"),
-            money_sum("amount").alias("total_spent"),
-            F.round(mean, 2).cast("decimal(16,2)").alias("avg_transaction"),
-            F.max("amount").alias("max_transaction"),
-            stddev_rounded("amount").alias("stddev_amount"),
-            F.count_if(F.col("is_fraud")).alias("fraud_count"),
-            F.min("created_at").alias("first_transaction_at"),
-            F.max("created_at").alias("last_transaction_at"),
-            F.mode("category", deterministic=True).alias("top_category"),
-            pct(F.count_if(F.col("is_weekend")), n).alias("weekend_tx_pct"),
-            mean.cast("double").alias("_mean"),
-        )
-        .withColumn("is_high_value_user", F.coalesce(F.col("_mean") > threshold, F.lit(False)))
-        .drop("_mean")
+        per_user.withColumn("is_high_value_user", F.coalesce(F.col("_mean") > threshold, F.lit(False)))
+        .select(*USER_METRICS_COLUMNS)
         .orderBy(F.desc("total_spent"))
     )
 
 
+USER_METRICS_COLUMNS = [
+    "user_id",
+    "username",
+    "country",
+    "age",
+    "total_transactions",
+    "total_spent",
+    "avg_transaction",
+    "max_transaction",
+    "stddev_amount",
+    "fraud_count",
+    "first_transaction_at",
+    "last_transaction_at",
+    "top_category",
+    "weekend_tx_pct",
+    "is_high_value_user",
+]
+
+
 def user_top_category(stg: DataFrame) -> DataFrame:
     """Each user's most frequent raw category; ties go to the smallest in
     code-point order, NULL categories are ignored unless all are NULL."""

@@ -38,6 +38,11 @@ def _stg(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.stg_transactions(_tx(spark, data_dir), _users(spark, data_dir))
 
 
+def _stg_core(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows without user attributes, for aggregates that need none."""
+    return clean.stg_core(_tx(spark, data_dir))
+
+
 # Row-level layers -----------------------------------------------------------
 
 
@@ -73,19 +78,19 @@ def orphan_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_summary(_stg(spark, data_dir))
+    return marts.daily_summary(_stg_core(spark, data_dir))
 
 
 def user_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.user_metrics(_stg(spark, data_dir))
+    return marts.user_metrics(_stg_core(spark, data_dir), _users(spark, data_dir))
 
 
 def user_top_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.user_top_category(_stg(spark, data_dir))
+    return marts.user_top_category(_stg_core(spark, data_dir))
 
 
 def high_value_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.high_value_users(_stg(spark, data_dir))
+    return marts.high_value_users(_stg_core(spark, data_dir))
 
 
 # Reports --------------------------------------------------------------------
@@ -131,7 +136,7 @@ def not_null_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted_values_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.accepted_values_check(_tx(spark, data_dir), _stg(spark, data_dir))
+    return quality.accepted_values_check(_tx(spark, data_dir), _stg_core(spark, data_dir))
 
 
 def positive_amount_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +161,8 @@ def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contract_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx, users = _tx(spark, data_dir), _users(spark, data_dir)
-    stg = clean.stg_transactions(tx, users)
-    return quality.contract_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg))
+    stg = clean.stg_core(tx)
+    return quality.contract_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg, users))
 
 
 def silver_drop_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,7 +353,7 @@ def validate_transactions_constraints_job(spark: SparkSession, data_dir: str) ->
 
 
 def approx_daily_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.approx_daily_unique_users(_stg(spark, data_dir))
+    return analytics.approx_daily_unique_users(_stg_core(spark, data_dir))
 
 
 def approx_category_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +362,7 @@ def approx_category_amount_quantiles_job(spark: SparkSession, data_dir: str) ->
 
 
 def transaction_zscore_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.transaction_zscore_outliers(_stg(spark, data_dir))
+    return analytics.transaction_zscore_outliers(_stg_core(spark, data_dir))
 
 
 def fraud_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
