@@ -76,9 +76,14 @@ def check_positive_amounts(tx: DataFrame) -> DataFrame:
 
 
 def check_orphans(tx: DataFrame, users: DataFrame) -> DataFrame:
-    """Transaction rows whose user does not exist."""
-    orphans = tx.select("user_id").join(users.select("user_id"), "user_id", "left_anti")
-    agg = orphans.agg(F.count(F.lit(1)).alias("o"))
+    """Transaction rows whose user does not exist.
+
+    Rows are counted per ``user_id`` first (partially, before any shuffle), so
+    the anti-join compares one row per distinct user instead of every row.
+    """
+    per_user = tx.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = per_user.join(users.select("user_id"), "user_id", "left_anti")
+    agg = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("o"))
     return check_row(agg, "orphans", F.col("o"), 0, F.col("o") == 0)
 
 
@@ -224,17 +229,21 @@ def validate_users_constraints(users: DataFrame) -> DataFrame:
 def validate_transactions_constraints(tx: DataFrame, users: DataFrame) -> DataFrame:
     """Tag each transaction row with the sorted names of the table rules it breaks."""
     tagged = _tag_duplicates(tx, ["transaction_id"])
-    known = (
-        users.select(F.col("user_id").alias("_known_user_id"))
-        .where(F.col("_known_user_id").isNotNull())
+    # Unknown ids are found among distinct ids first; the rows then join that
+    # (usually small) set, which adaptive execution broadcasts when it is.
+    unknown = (
+        tx.select("user_id")
+        .where(F.col("user_id").isNotNull())
         .distinct()
+        .join(users.select("user_id"), "user_id", "left_anti")
+        .select(F.col("user_id").alias("_unknown_user_id"))
     )
-    tagged = tagged.join(known, tagged["user_id"] == known["_known_user_id"], "left")
+    tagged = tagged.join(unknown, tagged["user_id"] == unknown["_unknown_user_id"], "left")
     rules: list[tuple[str, Column]] = [
         ("transaction_id_null", F.col("transaction_id").isNull()),
         ("transaction_id_duplicate", F.col("_dup_transaction_id").isNotNull()),
         ("user_id_null", F.col("user_id").isNull()),
-        ("user_id_unknown", F.col("user_id").isNotNull() & F.col("_known_user_id").isNull()),
+        ("user_id_unknown", F.col("_unknown_user_id").isNotNull()),
         ("amount_null", F.col("amount").isNull()),
     ]
     for c in ["currency", "category", "merchant", "status"]:

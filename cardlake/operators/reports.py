@@ -82,24 +82,37 @@ def category_bucket_profile(silver: DataFrame) -> DataFrame:
     )
 
 
-def latest_transactions(tx: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` newest known-user transactions, ties broken by id (a top-k, not a
-    full sort)."""
-    return (
-        join_known_users(tx, users, ["username"])
-        .orderBy(F.desc("created_at"), F.asc("transaction_id"))
-        .limit(n)
-        .select(
-            "transaction_id",
-            "username",
-            "amount",
-            "currency",
-            "category",
-            "merchant",
-            "is_fraud",
-            "created_at",
-        )
-    )
+LATEST_COLUMNS = [
+    "transaction_id",
+    "username",
+    "amount",
+    "currency",
+    "category",
+    "merchant",
+    "is_fraud",
+    "created_at",
+]
+
+
+def latest_transactions(tx: DataFrame, users: DataFrame, n: int = 10, overfetch: int = 4) -> DataFrame:
+    """The ``n`` newest known-user transactions, ties broken by id.
+
+    A distributed top-k takes the newest ``n * overfetch`` rows of the whole
+    table (each task keeps only its own top rows, so nothing large moves);
+    only those candidates are checked against the users table. Any known row
+    outside the candidates sorts after all of them, so once the candidates hold
+    ``n`` known rows the answer is exact; otherwise the fetch grows until it
+    does or the table is exhausted.
+    """
+    order = [F.desc("created_at"), F.asc("transaction_id")]
+    k = max(n * overfetch, n)
+    while True:
+        candidates = tx.orderBy(*order).limit(k)
+        known = join_known_users(F.broadcast(candidates), users, ["username"])
+        found = known.count()
+        if found >= n or candidates.count() < k:
+            return known.orderBy(*order).limit(n).select(*LATEST_COLUMNS)
+        k *= 4
 
 
 def top_spenders(tx: DataFrame, users: DataFrame, n: int = 5) -> DataFrame:
