@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlake.functions import money_mean, money_sum, round_half_up, truncate_ntz
+from cardlake.functions import money_mean, money_sum, pct, round_half_up, truncate_ntz
 from cardlake.functions.money import exact_mean
 from cardlake.operators.clean import join_known_users, kept_copy, lookback_filter
 
@@ -217,3 +217,36 @@ def silver_drop_report(tx: DataFrame) -> DataFrame:
     return totals.select(
         *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(r) for r in reasons]
     ).unpivot([], reasons, "reason", "row_count")
+
+
+def merchant_fraud_rates(stg: DataFrame) -> DataFrame:
+    """Per merchant (as stored) over the staged rows: volume, fraud count and
+    fraud percentage, the most fraud-prone merchants first. A NULL merchant is
+    its own group."""
+    n = F.count(F.lit(1))
+    fraud = F.count_if(F.col("is_fraud"))
+    return (
+        stg.groupBy("merchant")
+        .agg(
+            n.alias("tx_count"),
+            money_sum("amount").alias("total_amount"),
+            money_mean("amount").alias("avg_amount"),
+            fraud.alias("fraud_count"),
+            pct(fraud, n).alias("fraud_rate_pct"),
+        )
+        .orderBy(F.desc("fraud_rate_pct"), F.desc("tx_count"), F.asc_nulls_first("merchant"))
+    )
+
+
+MERCHANT_FRAUD_RATES_SQL = """
+WITH s AS (SELECT merchant, amount, is_fraud, CAST(amount * 100 AS BIGINT) AS cents
+           FROM pay_transactions WHERE amount > 0)
+SELECT merchant, CAST(count(*) AS BIGINT) AS tx_count,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       CAST(sign(sum(cents)) * ((2 * abs(sum(cents)) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(16,2)) AS avg_amount,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count,
+       CAST(((20000 * count(*) FILTER (WHERE is_fraud) + count(*)) // (2 * count(*))) / 100.0
+            AS DECIMAL(7,2)) AS fraud_rate_pct
+FROM s GROUP BY merchant
+"""

@@ -369,3 +369,11 @@ def fraud_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "fraud_classifier")
     result = fraud_model.train_and_score(_tx(spark, data_dir), _users(spark, data_dir), f"{root}/model")
     return result.scores.select("transaction_id", "fraud_score")
+
+
+def merchant_fraud_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.merchant_fraud_rates(_stg_core(spark, data_dir))
+
+
+def weekly_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_unique_users(_stg_core(spark, data_dir))

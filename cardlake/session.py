@@ -13,11 +13,20 @@ log = logging.getLogger(__name__)
 
 # Session settings the jobs assume. Library code never changes the shuffle width;
 # adaptive execution sizes it and splits skewed join partitions at run time.
+# For large inputs, set spark.sql.shuffle.partitions to about the shuffled bytes
+# divided by 200 MB and let adaptive execution coalesce from there.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Streaming state (per-category totals, hourly windows, seen ids) in RocksDB,
+    # so large state spills to local disk instead of the executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -44,14 +44,23 @@ def latest_version(spark: SparkSession, location: str) -> str:
     raise NoCommittedVersion(f"no committed version under {location}")
 
 
-def write_version(df: DataFrame, location: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+def write_version(
+    df: DataFrame,
+    location: str,
+    partition_by: list[str] | None = None,
+    sort_within: list[str] | None = None,
+) -> tuple[str, int]:
     """Write ``df`` as a new version under ``location``; returns (path, rows).
 
     The row count is observed on the write itself, so the data is computed once.
+    ``sort_within`` orders rows inside each task's files (no shuffle), which
+    gives tight Parquet row-group statistics on that column for later filters.
     """
     spark = df.sparkSession
     path = f"{location.rstrip('/')}/{_new_version()}"
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode("errorifexists")
     if partition_by:
@@ -73,11 +82,14 @@ def bronze_snapshot(
 ) -> DataFrame:
     """Land every row of each table unchanged as ``run_date``'s snapshot.
 
+    Rows keep their values and multiplicity; within each file they are ordered
+    by ``created_at`` so that lookback filters on a snapshot skip row groups.
     Returns one row per table: ``table_name, run_date, row_count``.
     """
     rows = []
     for name, df in tables.items():
-        _, count = write_version(df, snapshot_location(root, name, run_date))
+        order = ["created_at"] if "created_at" in df.columns else None
+        _, count = write_version(df, snapshot_location(root, name, run_date), sort_within=order)
         rows.append((name, run_date, count))
     schema = T.StructType(
         [
