@@ -92,8 +92,10 @@ SILVER_COLUMNS = [
     "processed_at",
 ]
 
+_TX_FIELDS = {f.name: f for f in TRANSACTIONS_SCHEMA.fields}
+
 SILVER_SCHEMA = T.StructType(
-    [f for f in TRANSACTIONS_SCHEMA.fields if f.name != "user_id"]
+    [_TX_FIELDS[c] for c in ["user_id", *[c for c in TRANSACTION_COLUMNS if c != "user_id"]]]
     + [
         T.StructField("username", T.StringType()),
         T.StructField("country", T.StringType()),
@@ -105,10 +107,6 @@ SILVER_SCHEMA = T.StructType(
         T.StructField("processed_at", T.TimestampType()),
     ]
 )
-SILVER_SCHEMA = T.StructType(
-    [T.StructField("user_id", T.StringType())]
-    + [f for f in SILVER_SCHEMA.fields]
-)
 
 # Column checks of the database definition: maximum text lengths.
 USER_TEXT_LIMITS = {"username": 50, "email": 100, "country": 50}

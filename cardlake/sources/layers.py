@@ -19,6 +19,9 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,20 @@ from cardlake.schemas import SILVER_COLUMNS, SILVER_SCHEMA
 from cardlake.sources import fs
 
 
+R = TypeVar("R")
+
+
+def run_concurrently(tasks: list[Callable[[], R]]) -> list[R]:
+    """Run independent Spark actions from separate threads, so their jobs share
+    the cluster instead of queueing one after another. Results keep the order of
+    ``tasks``; the first failure is raised."""
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
+
+
 class NoCommittedVersion(FileNotFoundError):
     """Raised when a location holds no successfully committed version."""
 
@@ -86,11 +103,12 @@ def bronze_snapshot(
     by ``created_at`` so that lookback filters on a snapshot skip row groups.
     Returns one row per table: ``table_name, run_date, row_count``.
     """
-    rows = []
-    for name, df in tables.items():
+    def land(name: str, df: DataFrame) -> tuple[str, dt.date, int]:
         order = ["created_at"] if "created_at" in df.columns else None
         _, count = write_version(df, snapshot_location(root, name, run_date), sort_within=order)
-        rows.append((name, run_date, count))
+        return name, run_date, count
+
+    rows = run_concurrently([lambda n=name, d=df: land(n, d) for name, df in tables.items()])
     schema = T.StructType(
         [
             T.StructField("table_name", T.StringType()),
