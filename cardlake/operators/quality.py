@@ -138,7 +138,7 @@ def accepted_values_check(tx: DataFrame, stg: DataFrame) -> DataFrame:
     )
 
 
-def contract_suite(
+def column_test_suite(
     tx: DataFrame, users: DataFrame, stg: DataFrame, daily: DataFrame, user_mart: DataFrame
 ) -> DataFrame:
     """The twenty column tests over sources, staging and marts."""

@@ -159,10 +159,10 @@ def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_gate(_tx(spark, data_dir), _users(spark, data_dir))
 
 
-def contract_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_test_suite_job(spark: SparkSession, data_dir: str) -> DataFrame:
     tx, users = _tx(spark, data_dir), _users(spark, data_dir)
     stg = clean.stg_core(tx)
-    return quality.contract_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg, users))
+    return quality.column_test_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg, users))
 
 
 def silver_drop_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

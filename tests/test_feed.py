@@ -26,7 +26,7 @@ def _tied(tx):
 
 
 def _sequential_pages(rows, limit):
-    """Reference pager: repeat 'the limit earliest after the position, plus the
+    """Brute-force pager: repeat 'the limit earliest after the position, plus the
     rest of the last position's group' until a page is empty."""
     rows = sorted(rows, key=lambda r: (r["created_at"], r["transaction_id"]))
     pages, i = [], 0

@@ -102,10 +102,10 @@ def test_quality_gate_golden(spark):
     assert got == {"positive_amounts": (2.0, False), "orphans": (1.0, False), "fraud_rate": (25.0, False)}
 
 
-def test_contract_suite_golden(spark):
+def test_column_test_suite_golden(spark):
     tx, users = golden_tables(spark)
     stg = clean.stg_transactions(tx, users)
-    suite = quality.contract_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg)).collect()
+    suite = quality.column_test_suite(tx, users, stg, marts.daily_summary(stg), marts.user_metrics(stg)).collect()
     assert len(suite) == 20
     failed = [r["check_name"] for r in suite if not r["passed"]]
     assert failed == ["accepted_values_transactions_status"]
