@@ -34,13 +34,19 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a location every executor can reach (HDFS, object
-    store). Only when the session names none, as in a local test session, a
-    fresh local folder is taken and registered as the checkpoint directory.
+    store), and a cluster session without it is refused. Only a local-mode
+    session that names none gets a fresh local folder, registered as its
+    checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder every executor can reach; "
+                "the jobs write their layers and checkpoints under it"
+            )
         root = tempfile.mkdtemp(prefix="cardlake-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
         spark.sparkContext.setCheckpointDir(root)
