@@ -169,7 +169,12 @@ def silver_transactions(
     tx: DataFrame, users: DataFrame, processed_at: dt.datetime | None = None
 ) -> DataFrame:
     """The cleaned layer: dedup, valid amounts, user attributes, features, bucket,
-    processing time and normalised text, in that order."""
+    processing time and normalised text, in that order.
+
+    The layer is stored by category, where an empty category cannot be told
+    apart from NULL; an empty normalised category is therefore NULL here too,
+    so the layer in memory and the layer read back hold the same rows.
+    """
     return (
         tx.transform(dedup_transactions)
         .transform(positive_amounts)
@@ -178,6 +183,7 @@ def silver_transactions(
         .transform(with_amount_bucket)
         .transform(lambda d: stamp_processed_at(d, processed_at))
         .transform(normalize_strings)
+        .withColumn("category", F.nullif(F.col("category"), F.lit("")))
         .select(*SILVER_COLUMNS)
     )
 
