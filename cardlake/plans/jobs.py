@@ -284,7 +284,12 @@ def consume_transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_hourly_category_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _consumer_paths(spark, "stream_hourly_category_summary")
-    consumer.run_to_end(consumer.start_hourly_summary(spark, _topic(data_dir), paths))
+    queries = [
+        consumer.start_hourly_summary(spark, _topic(data_dir), paths),
+        consumer.start_finished_hours(spark, _topic(data_dir), paths),
+    ]
+    for q in queries:
+        consumer.run_to_end(q)
     return consumer.read_hourly_summary(spark, paths)
 
 
