@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cardlake.operators.clean import KNOWN_USER_COLUMNS, join_known_users
 from cardlake.schemas import TRANSACTIONS_SCHEMA
 from cardlake.session import shared_root
-from cardlake.sources import fs
+from cardlake.sources import batches
 from cardlake.sources.topic import TOPIC, FileTopic, KafkaTopic, kafka_publish_options
 
 PAGE_LIMIT = 500
@@ -250,7 +251,7 @@ def _publish_batch(messages: DataFrame, sink: KafkaTopic | FileTopic, batch_id:
         opts = kafka_publish_options(sink.bootstrap_servers, sink.topic) | sink.options
         messages.write.format("kafka").options(**opts).save()
     else:
-        messages.write.mode("overwrite").parquet(f"{sink.path}/v={batch_id:020d}")
+        batches.write_batch(messages, sink.path, batch_id)
 
 
 def publish_transaction_feed(
@@ -274,7 +275,8 @@ def publish_transaction_feed(
     (read fresh per batch), encodes its messages and publishes them as one
     unit; the position reached is stored beside it. With a Kafka sink the
     producer waits for all replicas and retries; with a file sink a replayed
-    micro-batch overwrites its own earlier attempt, so nothing lands twice.
+    micro-batch writes a new attempt and readers keep one attempt per batch,
+    so nothing lands twice.
     """
     reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
     if tx_glob:
@@ -291,10 +293,11 @@ def publish_transaction_feed(
         try:
             messages = encode_events(batch).select(F.lit(topic).alias("topic"), "key", "value")
             _publish_batch(messages, sink, batch_id)
-            batch.agg(F.max(position()).alias("p")).select(
+            reached = batch.agg(F.max(position()).alias("p")).select(
                 F.col("p.created_at").alias("cursor_created_at"),
                 F.col("p.transaction_id").alias("cursor_transaction_id"),
-            ).write.mode("overwrite").parquet(f"{state_root}/positions/v={batch_id:020d}")
+            )
+            batches.write_batch(reached, f"{state_root}/positions", batch_id)
         finally:
             batch.unpersist()
 
@@ -304,16 +307,15 @@ def publish_transaction_feed(
 
 
 def read_published(spark: SparkSession, sink: FileTopic) -> DataFrame:
-    """Messages a file sink holds, over all committed micro-batches."""
-    committed = [
-        f"{sink.path}/{name}"
-        for name in fs.list_dirs(spark, sink.path)
-        if name.startswith("v=") and fs.exists(spark, f"{sink.path}/{name}/_SUCCESS")
-    ]
-    schema = "topic string, key binary, value binary"
-    if not committed:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*committed)
+    """Messages a file sink holds, one committed attempt per micro-batch."""
+    schema = T.StructType(
+        [
+            T.StructField("topic", T.StringType()),
+            T.StructField("key", T.BinaryType()),
+            T.StructField("value", T.BinaryType()),
+        ]
+    )
+    return batches.read_batches(spark, sink.path, schema)
 
 
 # DuckDB statements stating the cursor and the example page, over the tables
