@@ -309,3 +309,34 @@ RECENT_TRANSACTIONS_SQL = """
 SELECT * FROM pay_transactions
 WHERE created_at > TIMESTAMP '2026-03-03 00:00:00' - INTERVAL 24 HOUR
 """
+
+# The copy kept per id: latest created_at, then the largest other columns, NULL
+# below any value (the order of ``kept_copy``).
+DEDUP_TRANSACTIONS_SQL = """
+SELECT transaction_id, user_id, amount, currency, category, merchant, status, is_fraud, created_at
+FROM pay_transactions
+QUALIFY row_number() OVER (
+  PARTITION BY transaction_id
+  ORDER BY created_at DESC NULLS LAST, user_id DESC NULLS LAST, amount DESC NULLS LAST,
+           currency DESC NULLS LAST, category DESC NULLS LAST, merchant DESC NULLS LAST,
+           status DESC NULLS LAST, is_fraud DESC NULLS LAST) = 1
+"""
+
+SILVER_TRANSACTIONS_SQL = (
+    "WITH d AS (" + DEDUP_TRANSACTIONS_SQL + """)
+SELECT d.user_id, d.transaction_id, d.amount, upper(trim(d.currency, ' ')) AS currency,
+       nullif(lower(trim(d.category, ' ')), '') AS category, d.merchant,
+       lower(trim(d.status, ' ')) AS status, d.is_fraud, d.created_at,
+       u.username, u.country, u.age,
+       CAST(hour(d.created_at) AS INTEGER) AS hour_of_day,
+       CAST(dayofweek(d.created_at) + 1 AS INTEGER) AS day_of_week,
+       dayofweek(d.created_at) IN (0, 6) AS is_weekend,
+       CASE WHEN d.amount < 10 THEN 'micro' WHEN d.amount < 50 THEN 'small'
+            WHEN d.amount < 200 THEN 'medium' WHEN d.amount < 1000 THEN 'large'
+            ELSE 'whale' END AS amount_bucket,
+       TIMESTAMP '2026-03-03 00:00:00' AS processed_at
+FROM d LEFT JOIN pay_users u ON d.user_id = u.user_id
+WHERE d.amount > 0
+""")
+
+SILVER_CATEGORY_SCAN_SQL = "SELECT * FROM (" + SILVER_TRANSACTIONS_SQL + ") WHERE category = 'dining'"

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from cardlake.functions import money_mean, money_sum, pct, round_half_up, truncate_ntz
 from cardlake.functions.money import exact_mean
-from cardlake.operators.clean import join_known_users, kept_copy, lookback_filter
+from cardlake.operators.clean import (
+    DEDUP_TRANSACTIONS_SQL,
+    SILVER_TRANSACTIONS_SQL,
+    join_known_users,
+    kept_copy,
+    lookback_filter,
+)
 
 
 def total_transactions(tx: DataFrame) -> DataFrame:
@@ -250,3 +256,31 @@ SELECT merchant, CAST(count(*) AS BIGINT) AS tx_count,
             AS DECIMAL(7,2)) AS fraud_rate_pct
 FROM s GROUP BY merchant
 """
+
+
+
+# The cleaned layer's profile and drop report, stated over the cleaned rows.
+
+CATEGORY_BUCKET_PROFILE_SQL = (
+    "WITH s AS (" + SILVER_TRANSACTIONS_SQL + """)
+SELECT category, amount_bucket, CAST(count(*) AS BIGINT) AS count,
+       CAST(sign(sum(CAST(amount * 100 AS BIGINT))) * ((2 * abs(sum(CAST(amount * 100 AS BIGINT))) + count(*))
+            // (2 * count(*))) / 100.0 AS DECIMAL(16,2)) AS avg_amount,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count
+FROM s GROUP BY category, amount_bucket
+""")
+
+LAYER_ROW_COUNTS_SQL = (
+    "SELECT 'bronze_users' AS layer, CAST(count(*) AS BIGINT) AS row_count FROM pay_users "
+    "UNION ALL SELECT 'bronze_transactions', CAST(count(*) AS BIGINT) FROM pay_transactions "
+    "UNION ALL SELECT 'silver', CAST(count(*) AS BIGINT) FROM (" + SILVER_TRANSACTIONS_SQL + ")"
+)
+
+SILVER_DROP_REPORT_SQL = (
+    "WITH d AS (" + DEDUP_TRANSACTIONS_SQL + """)
+SELECT 'duplicate_id' AS reason,
+       CAST((SELECT count(*) FROM pay_transactions) - (SELECT count(*) FROM d) AS BIGINT) AS row_count
+UNION ALL SELECT 'null_amount', CAST(count(*) FILTER (WHERE amount IS NULL) AS BIGINT) FROM d
+UNION ALL SELECT 'non_positive_amount', CAST(count(*) FILTER (WHERE amount <= 0) AS BIGINT) FROM d
+UNION ALL SELECT 'kept', CAST(count(*) FILTER (WHERE amount > 0) AS BIGINT) FROM d
+""")
