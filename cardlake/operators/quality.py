@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardlake.functions import AMOUNT_BUCKET_LABELS, pct
-from cardlake.operators.clean import lookback_filter
+from cardlake.operators.clean import STAGING_SQL, lookback_filter
+from cardlake.operators.marts import DAILY_SUMMARY_SQL, USER_METRICS_SQL
 from cardlake.schemas import (
     STATUS_VALUES,
     TRANSACTION_COLUMNS,
@@ -424,3 +425,33 @@ VALIDATE_TRANSACTIONS_CONSTRAINTS_SQL = (
     + " AS violations FROM pay_transactions t LEFT JOIN dt ON t.transaction_id = dt.k"
     " LEFT JOIN ku ON t.user_id = ku.k"
 )
+
+
+def _sql_suite() -> str:
+    stg, daily, users_mart = f"({STAGING_SQL})", f"({DAILY_SUMMARY_SQL})", f"({USER_METRICS_SQL})"
+    parts = [
+        _sql_unique("unique_transactions_transaction_id", "pay_transactions", "transaction_id"),
+        _sql_not_null("transactions", "pay_transactions", "transaction_id"),
+        _sql_not_null("transactions", "pay_transactions", "amount"),
+        _sql_accepted("accepted_values_transactions_status", "pay_transactions", "status", STATUS_VALUES),
+        _sql_unique("unique_users_user_id", "pay_users", "user_id"),
+        _sql_unique("unique_users_email", "pay_users", "email"),
+        _sql_not_null("users", "pay_users", "user_id"),
+        _sql_not_null("users", "pay_users", "email"),
+        _sql_unique("unique_stg_transactions_transaction_id", stg, "transaction_id"),
+        _sql_not_null("stg_transactions", stg, "transaction_id"),
+        _sql_not_null("stg_transactions", stg, "amount"),
+        _sql_not_null("stg_transactions", stg, "amount_bucket"),
+        _sql_accepted("accepted_values_stg_transactions_amount_bucket", stg, "amount_bucket", AMOUNT_BUCKET_LABELS),
+        _sql_not_null("daily_summary", daily, "transaction_date"),
+        _sql_not_null("daily_summary", daily, "tx_count"),
+        _sql_not_null("daily_summary", daily, "fraud_rate_pct"),
+        _sql_unique("unique_user_metrics_user_id", users_mart, "user_id"),
+        _sql_not_null("user_metrics", users_mart, "user_id"),
+        _sql_not_null("user_metrics", users_mart, "total_transactions"),
+        _sql_not_null("user_metrics", users_mart, "is_high_value_user"),
+    ]
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_TEST_SUITE_SQL = _sql_suite()
