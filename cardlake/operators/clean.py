@@ -27,6 +27,7 @@ from cardlake.functions import (
     truncate_ntz,
     upper_trimmed,
 )
+from cardlake.functions.calendar import wall_clock
 from cardlake.schemas import SILVER_COLUMNS, TRANSACTION_COLUMNS
 
 USER_ATTRIBUTES = ["username", "country", "age"]
@@ -161,7 +162,7 @@ def with_amount_bucket(tx: DataFrame) -> DataFrame:
 
 def stamp_processed_at(df: DataFrame, at: dt.datetime | None = None) -> DataFrame:
     """Add ``processed_at``: the given time, or the query's current time."""
-    value: Column = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
+    value: Column = F.lit(at.isoformat(sep=" ")).cast("timestamp") if at is not None else F.current_timestamp()
     return df.withColumn("processed_at", value)
 
 
@@ -220,7 +221,7 @@ def lookback_filter(
 ) -> DataFrame:
     """Rows with ``created_at`` after ``as_of`` minus ``hours`` (or at it, when
     inclusive). There is no upper bound: rows dated after ``as_of`` stay."""
-    start = F.lit(as_of - dt.timedelta(hours=hours)).cast("timestamp_ntz")
+    start = wall_clock(as_of - dt.timedelta(hours=hours))
     cond = F.col("created_at") >= start if inclusive else F.col("created_at") > start
     return tx.where(cond)
 
@@ -241,8 +242,7 @@ def apply_defaults(df: DataFrame, as_of: dt.datetime | None = None) -> DataFrame
     if "transaction_id" not in present:
         fills["transaction_id"] = F.expr("uuid()")
     if "created_at" not in present:
-        when = F.lit(as_of) if as_of is not None else F.localtimestamp()
-        fills["created_at"] = when.cast("timestamp_ntz")
+        fills["created_at"] = wall_clock(as_of) if as_of is not None else F.localtimestamp()
     for name, value in TRANSACTION_DEFAULTS.items():
         if name not in present:
             fills[name] = F.lit(value)

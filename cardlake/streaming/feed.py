@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardlake.functions.calendar import wall_clock
 from cardlake.operators.clean import KNOWN_USER_COLUMNS, join_known_users
 from cardlake.schemas import TRANSACTIONS_SCHEMA
 from cardlake.session import shared_root
@@ -53,7 +54,7 @@ def after(created_at: dt.datetime | None, transaction_id: str | None) -> Column:
     """
     if created_at is None:
         return F.lit(True)
-    at = F.lit(created_at).cast("timestamp_ntz")
+    at = wall_clock(created_at)
     tid = F.lit(transaction_id if transaction_id is not None else "")
     return (F.col("created_at") > at) | ((F.col("created_at") == at) & (F.col("transaction_id") > tid))
 

@@ -32,3 +32,23 @@ def test_top_spenders_aggregates_before_joining(spark, sf0001):
     plan = plan_text(jobs.top_spenders_job(spark, sf0001), "simple")
     join_at = plan.index("Join")
     assert "HashAggregate" in plan[join_at:]
+
+
+def test_hours_do_not_depend_on_the_session_zone(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from cardlake.functions import truncate_ntz
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        tx = read_transactions(spark, sf0001)
+        shifted = tx.select(truncate_ntz("hour", "created_at").alias("h")).where(F.minute("h") != 0).count()
+        assert shifted == 0
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        a = reports.hourly_category_summary(tx).collect()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        b = reports.hourly_category_summary(tx).collect()
+        assert sorted(map(str, a)) == sorted(map(str, b))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
