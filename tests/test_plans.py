@@ -1,6 +1,5 @@
 """The physical plans stay on the JVM and keep pruning, pushdown and top-k."""
 
-import os
 
 from cardlake.operators import clean, marts, reports
 from cardlake.plans import jobs
