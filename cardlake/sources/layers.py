@@ -130,14 +130,14 @@ def bronze_read(
 def silver_write(silver: DataFrame, root: str) -> tuple[str, int]:
     """Replace the cleaned layer as a whole, one folder per category.
 
-    Rows are range-partitioned by (category, transaction_id) first: each task
-    then writes one or two categories, and a large category is spread over
-    many tasks and files in proportion to its size, instead of every task
-    writing a small file into every category. An empty or NULL category is
-    stored in Spark's default partition and reads back as NULL.
+    Rows are rebalanced by category first: each write task then holds one
+    category, adaptive execution splits a large category into tasks of the
+    advisory size and merges small ones, so files come out evenly sized and
+    few, instead of every task writing a small file into every category. An
+    empty or NULL category is stored in Spark's default partition and reads
+    back as NULL.
     """
-    ranged = silver.repartitionByRange("category", "transaction_id")
-    return write_version(ranged, root, partition_by=["category"])
+    return write_version(silver.hint("rebalance", "category"), root, partition_by=["category"])
 
 
 _SILVER_READ_SCHEMA = T.StructType(
