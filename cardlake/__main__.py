@@ -21,7 +21,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.plans import batch
+from cardlake.schemas import TRANSACTIONS_SCHEMA, USERS_SCHEMA
 from cardlake.session import RECOMMENDED_CONF
+from cardlake.sources import database
 from cardlake.sources.tables import read_transactions, read_users
 from cardlake.sources.topic import FileTopic, KafkaTopic
 from cardlake.streaming import consumer, feed
@@ -45,7 +47,11 @@ def main(argv: list[str] | None = None) -> int:
     sub = parser.add_subparsers(dest="command", required=True)
 
     daily = sub.add_parser("daily-run")
-    daily.add_argument("--data-dir", required=True, help="folder with pay_users/pay_transactions.parquet")
+    daily.add_argument("--data-dir", help="folder with pay_users/pay_transactions.parquet")
+    daily.add_argument("--jdbc-url", help="read the tables from the operational database instead")
+    daily.add_argument("--users-table", default="users")
+    daily.add_argument("--transactions-table", default="transactions")
+    daily.add_argument("--read-partitions", type=int, default=8, help="time ranges per table read")
     daily.add_argument("--out", required=True, help="root folder for snapshots, layer, marts and report")
     daily.add_argument("--run-date", required=True, type=dt.date.fromisoformat)
     daily.add_argument("--as-of", type=dt.datetime.fromisoformat, help="clock for every stage; default run date 00:00")
@@ -68,7 +74,19 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "daily-run":
         as_of = args.as_of or dt.datetime.combine(args.run_date, dt.time())
-        tx, users = read_transactions(spark, args.data_dir), read_users(spark, args.data_dir)
+        if args.jdbc_url:
+            tx = database.read_table_split_by_time(
+                spark, args.jdbc_url, args.transactions_table, num_partitions=args.read_partitions
+            )
+            users = database.read_table_split_by_time(
+                spark, args.jdbc_url, args.users_table, num_partitions=args.read_partitions
+            )
+            tx = tx.select(*[F.col(f.name).cast(f.dataType) for f in TRANSACTIONS_SCHEMA.fields])
+            users = users.select(*[F.col(f.name).cast(f.dataType) for f in USERS_SCHEMA.fields])
+        elif args.data_dir:
+            tx, users = read_transactions(spark, args.data_dir), read_users(spark, args.data_dir)
+        else:
+            parser.error("daily-run needs --data-dir or --jdbc-url")
         report = batch.daily_batch_run(spark, tx, users, args.out, args.run_date, as_of)
         rows = report.orderBy("check_name").collect()
         for r in rows:
