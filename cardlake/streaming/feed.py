@@ -151,7 +151,17 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
     """Every known-user row with its page number, paging from the beginning.
 
     Equivalent to calling ``feed_extract_page`` repeatedly, each page starting
-    after the previous page's last position, but without one job per page:
+    after the previous page's last position, but computed in one distributed
+    pass (see ``assign_pages``).
+    """
+    return assign_pages(feed_candidates(tx, users), limit).select(
+        F.col("page").cast("int").alias("page"), *KNOWN_USER_COLUMNS
+    )
+
+
+def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1) -> DataFrame:
+    """Add ``page`` to rows with positions, paging greedily in position order:
+    ``limit`` rows per page plus the rest of the last position's copies.
 
     1. rows are counted per position and the positions range-partitioned in
        order (checkpointed, so the layout is fixed);
@@ -161,11 +171,10 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
     3. the driver chains those small tables to get each partition's entry state;
     4. each partition numbers its positions and the rows join back by position.
     """
-    spark = tx.sparkSession
+    spark = rows.sparkSession
     shared_root(spark)
-    cands = feed_candidates(tx, users)
     positions = (
-        cands.groupBy("created_at", "transaction_id")
+        rows.groupBy("created_at", "transaction_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .repartitionByRange("created_at", "transaction_id")
         .sortWithinPartitions("created_at", "transaction_id")
@@ -187,7 +196,7 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
     for r in tables:
         by_pid.setdefault(r["pid"], {})[r["u"]] = (r["exit_u"], r["closed"])
     entries: dict[int, tuple[int, int]] = {}
-    state, page = 0, 0
+    state, page = 0, first_page - 1
     for pid in sorted(by_pid):
         entries[pid] = (state, page)
         state, closed = by_pid[pid][state]
@@ -205,9 +214,7 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
         )
 
     numbered = positions.mapInPandas(number, "created_at timestamp_ntz, transaction_id string, page long")
-    return cands.join(numbered, ["created_at", "transaction_id"]).select(
-        F.col("page").cast("int").alias("page"), *KNOWN_USER_COLUMNS
-    )
+    return rows.join(numbered, ["created_at", "transaction_id"])
 
 
 # Messages -------------------------------------------------------------------------
@@ -266,6 +273,7 @@ def publish_transaction_feed(
     interval: str = "5 seconds",
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
+    page_limit: int | None = PAGE_LIMIT,
 ):
     """The producer job: publish every known-user transaction once.
 
@@ -274,7 +282,10 @@ def publish_transaction_feed(
     an older ``created_at`` are still published, and a restart resumes after
     the last committed micro-batch. Each micro-batch joins the users table
     (read fresh per batch), encodes its messages and publishes them as one
-    unit; the position reached is stored beside it. With a Kafka sink the
+    unit. The batch is split into pages of ``page_limit`` rows in position
+    order (copies of a position never split), numbered on from the previous
+    batch's last page, and the end position of every page is stored beside the
+    batch. With a Kafka sink the
     producer waits for all replicas and retries; with a file sink a replayed
     micro-batch writes a new attempt and readers keep one attempt per batch,
     so nothing lands twice.
@@ -288,17 +299,26 @@ def publish_transaction_feed(
         reader = reader.option("recursiveFileLookup", "true")
     rows = feed_candidates(reader.parquet(tx_folder), users)
     topic = sink.topic if isinstance(sink, KafkaTopic) else TOPIC
+    pages_location = f"{state_root}/positions"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            before = batches.latest_batch(spark, pages_location, before=batch_id)
+            last_page = 0
+            if before is not None:
+                last_page = spark.read.schema(PAGE_POSITION_SCHEMA).parquet(before).agg(F.max("page")).first()[0] or 0
+            paged = assign_pages(batch, page_limit, first_page=last_page + 1) if page_limit else batch.withColumn(
+                "page", F.lit(last_page + 1).cast("bigint")
+            )
             messages = encode_events(batch).select(F.lit(topic).alias("topic"), "key", "value")
             _publish_batch(messages, sink, batch_id)
-            reached = batch.agg(F.max(position()).alias("p")).select(
+            ends = paged.groupBy("page").agg(F.max(position()).alias("p")).select(
+                "page",
                 F.col("p.created_at").alias("cursor_created_at"),
                 F.col("p.transaction_id").alias("cursor_transaction_id"),
             )
-            batches.write_batch(reached, f"{state_root}/positions", batch_id)
+            batches.write_batch(ends, pages_location, batch_id)
         finally:
             batch.unpersist()
 
@@ -307,6 +327,20 @@ def publish_transaction_feed(
     return writer.start()
 
 
+PAGE_POSITION_SCHEMA = T.StructType(
+    [
+        T.StructField("page", T.LongType()),
+        T.StructField("cursor_created_at", T.TimestampNTZType()),
+        T.StructField("cursor_transaction_id", T.StringType()),
+    ]
+)
+
+
+def read_page_positions(spark: SparkSession, state_root: str) -> DataFrame:
+    """The stored end position of every published page."""
+    return batches.read_batches(spark, f"{state_root}/positions", PAGE_POSITION_SCHEMA)
+
+
 def read_published(spark: SparkSession, sink: FileTopic) -> DataFrame:
     """Messages a file sink holds, one committed attempt per micro-batch."""
     schema = T.StructType(

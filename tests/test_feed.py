@@ -130,3 +130,10 @@ def test_publish_exactly_once_across_restart(spark, data_root):
     assert published.select("key", "value").exceptAll(expected).count() == 0
     assert expected.exceptAll(published.select("key", "value")).count() == 0
     assert published.where(F.col("topic") != "transactions").count() == 0
+    pages = feed.read_page_positions(spark, f"{root}/producer").orderBy("page").collect()
+    assert [p["page"] for p in pages] == list(range(1, len(pages) + 1))
+    n = expected.count()
+    assert len(pages) >= (n + 499) // 500
+    ends = [(p["cursor_created_at"], p["cursor_transaction_id"]) for p in pages]
+    newest = feed.feed_cursor(feed.feed_candidates(tx, users)).first()
+    assert max(ends) == (newest["cursor_created_at"], newest["cursor_transaction_id"])
