@@ -29,6 +29,12 @@ from cardlake.sources.topic import TOPIC, FileTopic, KafkaTopic, kafka_publish_o
 
 PAGE_LIMIT = 500
 
+# Consecutive partitions whose transfer tables are chained together on an
+# executor; the driver then chains one table per block of partitions.
+BLOCK = 64
+
+TRANSFER_SCHEMA = "pid int, exit_u array<long>, closed array<long>"
+
 # The paging functions run inside Python workers; shipping this module's code
 # with them means executors need no separate install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -129,6 +135,18 @@ def _transfer_table(counts: np.ndarray, limit: int) -> pd.DataFrame:
     return pd.DataFrame({"u": u, "exit_u": exit_u, "closed": closed})
 
 
+def _compose(exits: list[np.ndarray], closes: list[np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Chain consecutive partitions' transfer tables into one: for each entry
+    state, the exit state and pages closed after all of them."""
+    state = np.arange(limit, dtype=np.int64)
+    closed = np.zeros(limit, dtype=np.int64)
+    for exit_u, closed_u in zip(exits, closes):
+        exit_u = np.asarray(exit_u, dtype=np.int64)
+        closed += np.asarray(closed_u, dtype=np.int64)[state]
+        state = exit_u[state]
+    return state, closed
+
+
 def _page_numbers(counts: np.ndarray, limit: int, entry_u: int, entry_page: int) -> np.ndarray:
     """Page number of each position given the state entering the partition."""
     m = len(counts)
@@ -159,7 +177,7 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
     )
 
 
-def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1) -> DataFrame:
+def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1, block: int = BLOCK) -> DataFrame:
     """Add ``page`` to rows with positions, paging greedily in position order:
     ``limit`` rows per page plus the rest of the last position's copies.
 
@@ -167,8 +185,10 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1)
        order (checkpointed, so the layout is fixed);
     2. each partition summarises itself as a transfer table: for each possible
        number of rows already in the open page on entry, the number on exit and
-       the pages it closes (``limit`` rows per partition, independent of size);
-    3. the driver chains those small tables to get each partition's entry state;
+       the pages it closes (``limit`` entries, independent of its size);
+    3. tables of consecutive partitions are chained in blocks of ``BLOCK`` on
+       executors; the driver chains one table per block, and each block then
+       hands its partitions their entry states (one small row per partition);
     4. each partition numbers its positions and the rows join back by position.
     """
     spark = rows.sparkSession
@@ -188,19 +208,51 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1)
             return
         part = pd.concat(frames, ignore_index=True).sort_values(["created_at", "transaction_id"], kind="stable")
         table = _transfer_table(part["n"].to_numpy(dtype=np.int64), limit)
-        table.insert(0, "pid", int(part["_pid"].iloc[0]))
-        yield table
-
-    tables = positions.mapInPandas(summarise, "pid int, u long, exit_u long, closed long").collect()
-    by_pid: dict[int, dict[int, tuple[int, int]]] = {}
-    for r in tables:
-        by_pid.setdefault(r["pid"], {})[r["u"]] = (r["exit_u"], r["closed"])
-    entries: dict[int, tuple[int, int]] = {}
+        yield pd.DataFrame(
+            {
+                "pid": [int(part["_pid"].iloc[0])],
+                "exit_u": [table["exit_u"].to_numpy()],
+                "closed": [table["closed"].to_numpy()],
+            }
+        )
+
+    tables = (
+        positions.mapInPandas(summarise, TRANSFER_SCHEMA)
+        .withColumn("block", (F.col("pid") / F.lit(block)).cast("long"))
+        .checkpoint(eager=True)
+    )
+
+    def compose_block(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("pid")
+        exit_u, closed = _compose(list(group["exit_u"]), list(group["closed"]), limit)
+        return pd.DataFrame({"block": [int(group["block"].iloc[0])], "exit_u": [exit_u], "closed": [closed]})
+
+    block_tables = (
+        tables.groupBy("block").applyInPandas(compose_block, "block long, exit_u array<long>, closed array<long>")
+    ).collect()
+    block_entries: dict[int, tuple[int, int]] = {}
     state, page = 0, first_page - 1
-    for pid in sorted(by_pid):
-        entries[pid] = (state, page)
-        state, closed = by_pid[pid][state]
-        page += closed
+    for r in sorted(block_tables, key=lambda r: r["block"]):
+        block_entries[r["block"]] = (state, page)
+        state, page = int(r["exit_u"][state]), page + int(r["closed"][state])
+
+    def expand_block(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("pid")
+        state, page = block_entries[int(group["block"].iloc[0])]
+        pids, states, pages = [], [], []
+        for pid, exit_u, closed in zip(group["pid"], group["exit_u"], group["closed"]):
+            pids.append(int(pid))
+            states.append(state)
+            pages.append(page)
+            state, page = int(exit_u[state]), page + int(closed[state])
+        return pd.DataFrame({"pid": pids, "entry_u": states, "entry_page": pages})
+
+    entries = {
+        r["pid"]: (r["entry_u"], r["entry_page"])
+        for r in tables.groupBy("block")
+        .applyInPandas(expand_block, "pid int, entry_u long, entry_page long")
+        .collect()
+    }
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = list(batches)

@@ -37,3 +37,14 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def sf0001(data_root):
     return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture()
+def many_partitions(spark):
+    """Keep every shuffle partition, so order-dependent code really runs
+    across several partitions instead of one coalesced partition."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, old)

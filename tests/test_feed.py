@@ -40,11 +40,11 @@ def _sequential_pages(rows, limit):
     return pages
 
 
-@pytest.mark.parametrize("limit", [7, 50, 500])
-def test_drain_equals_sequential_paging(spark, tables, limit):
+@pytest.mark.parametrize("limit,block", [(7, 64), (50, 2), (500, 1), (13, 3)])
+def test_drain_equals_sequential_paging(spark, many_partitions, tables, limit, block):
     tx, users = tables
     tx = _tied(tx)
-    drained = feed.feed_drain(tx, users, limit).collect()
+    drained = feed.assign_pages(feed.feed_candidates(tx, users), limit, block=block).collect()
     expected = _sequential_pages(feed.feed_candidates(tx, users).collect(), limit)
     got = {}
     for r in drained:

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 from cardlake.operators.ordered import running_sums, with_global_ordinal
 
 
-def test_global_ordinal_matches_sorted_position(spark):
+def test_global_ordinal_matches_sorted_position(spark, many_partitions):
     rng = random.Random(3)
     rows = [(rng.randint(0, 50), f"k{i:05d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "a int, b string").repartition(6)
-    out = with_global_ordinal(df, [F.asc("a"), F.asc("b")]).collect()
+    numbered = with_global_ordinal(df, [F.asc("a"), F.asc("b")])
+    out = numbered.collect()
     expected = {r: i + 1 for i, r in enumerate(sorted(rows))}
     assert len(out) == len(rows)
     assert all(expected[(r["a"], r["b"])] == r["ordinal"] for r in out)
 
 
-def test_running_sums_match_python(spark):
+def test_running_sums_match_python(spark, many_partitions):
     rng = random.Random(5)
     rows = [(i, rng.choice(["x", "y", "z", None]), rng.randint(-5, 9)) for i in range(2000)]
     df = spark.createDataFrame(rows, "o long, g string, v long").repartition(5)
