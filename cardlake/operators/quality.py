@@ -70,6 +70,30 @@ def check_accepted_values(df: DataFrame, column: str, values: Iterable[str], nam
     return check_row(agg, name, F.col("o"), 0, F.col("o") == 0)
 
 
+def check_columns(
+    df: DataFrame,
+    relation: str,
+    not_null: Sequence[str] = (),
+    accepted: dict[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """All not-null and accepted-values tests of one relation in a single
+    aggregate pass (one scan however many columns are tested)."""
+    named: list[tuple[str, Column]] = [
+        (f"not_null_{relation}_{c}", F.count_if(F.col(c).isNull())) for c in not_null
+    ]
+    for c, values in (accepted or {}).items():
+        outside = F.when(~F.col(c).isin(list(values)), F.col(c))
+        named.append((f"accepted_values_{relation}_{c}", F.count_distinct(outside)))
+    counts = df.agg(*[expr.cast("bigint").alias(name) for name, expr in named])
+    stacked = counts.unpivot([], [name for name, _ in named], "check_name", "o")
+    return stacked.select(
+        "check_name",
+        F.col("o").cast("double").alias("observed"),
+        F.lit(0.0).alias("threshold"),
+        (F.col("o") == 0).alias("passed"),
+    )
+
+
 def check_positive_amounts(tx: DataFrame) -> DataFrame:
     """Rows whose amount is 0 or less; NULL amounts are not counted."""
     agg = tx.agg(F.count_if(F.col("amount") <= 0).alias("o"))
@@ -104,12 +128,29 @@ def check_freshness(tx: DataFrame, as_of: dt.datetime, hours: int = 25) -> DataF
 
 
 def quality_gate(tx: DataFrame, users: DataFrame, max_fraud_pct: float = 10.0) -> DataFrame:
-    """The three post-load rules, all evaluated and reported together."""
-    return (
-        check_positive_amounts(tx)
-        .unionByName(check_orphans(tx, users))
-        .unionByName(check_fraud_rate(tx, max_fraud_pct))
-    )
+    """The three post-load rules, all evaluated and reported together. The two
+    row-level rules share one pass over the transactions."""
+    rate = F.coalesce(pct(F.count_if(F.col("is_fraud")), F.count(F.lit(1))), F.lit(0))
+    one = tx.agg(F.count_if(F.col("amount") <= 0).alias("p"), rate.alias("f"))
+    row_rules = one.select(
+        F.explode(
+            F.array(
+                F.struct(
+                    F.lit("positive_amounts").alias("check_name"),
+                    F.col("p").cast("double").alias("observed"),
+                    F.lit(0.0).alias("threshold"),
+                    (F.col("p") == 0).alias("passed"),
+                ),
+                F.struct(
+                    F.lit("fraud_rate").alias("check_name"),
+                    F.col("f").cast("double").alias("observed"),
+                    F.lit(float(max_fraud_pct)).alias("threshold"),
+                    (F.col("f") <= F.lit(max_fraud_pct)).alias("passed"),
+                ),
+            )
+        ).alias("r")
+    ).select("r.*")
+    return row_rules.unionByName(check_orphans(tx, users))
 
 
 def duplicate_value_check(tx: DataFrame, users: DataFrame) -> DataFrame:
@@ -145,19 +186,20 @@ def column_test_suite(
     """The twenty column tests over sources, staging and marts."""
     parts = [
         check_unique(tx, "transaction_id", "unique_transactions_transaction_id"),
-        check_not_null(tx, ["transaction_id", "amount"], "transactions"),
-        check_accepted_values(tx, "status", STATUS_VALUES, "accepted_values_transactions_status"),
+        check_columns(tx, "transactions", ["transaction_id", "amount"], {"status": STATUS_VALUES}),
         check_unique(users, "user_id", "unique_users_user_id"),
         check_unique(users, "email", "unique_users_email"),
-        check_not_null(users, ["user_id", "email"], "users"),
+        check_columns(users, "users", ["user_id", "email"]),
         check_unique(stg, "transaction_id", "unique_stg_transactions_transaction_id"),
-        check_not_null(stg, ["transaction_id", "amount", "amount_bucket"], "stg_transactions"),
-        check_accepted_values(
-            stg, "amount_bucket", AMOUNT_BUCKET_LABELS, "accepted_values_stg_transactions_amount_bucket"
+        check_columns(
+            stg,
+            "stg_transactions",
+            ["transaction_id", "amount", "amount_bucket"],
+            {"amount_bucket": AMOUNT_BUCKET_LABELS},
         ),
-        check_not_null(daily, ["transaction_date", "tx_count", "fraud_rate_pct"], "daily_summary"),
+        check_columns(daily, "daily_summary", ["transaction_date", "tx_count", "fraud_rate_pct"]),
         check_unique(user_mart, "user_id", "unique_user_metrics_user_id"),
-        check_not_null(user_mart, ["user_id", "total_transactions", "is_high_value_user"], "user_metrics"),
+        check_columns(user_mart, "user_metrics", ["user_id", "total_transactions", "is_high_value_user"]),
     ]
     out = parts[0]
     for p in parts[1:]:
