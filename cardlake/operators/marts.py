@@ -216,3 +216,25 @@ SELECT a.user_id, a.username, a.country, a.age,
 FROM agg a LEFT JOIN top ON a.user_id IS NOT DISTINCT FROM top.user_id CROSS JOIN th
 ORDER BY total_spent DESC
 """
+
+
+def user_daily_spend(stg: DataFrame) -> DataFrame:
+    """Per user and day over the staged rows: count, spend and fraud count.
+
+    A compact rollup (one row per active user-day) from which weekly or
+    month-to-date spend per user is a sum over days, without rescanning the
+    transactions. Partial aggregation keeps a very active user cheap.
+    """
+    return stg.groupBy("user_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("tx_count"),
+        money_sum("amount").alias("total_amount"),
+        F.count_if(F.col("is_fraud")).alias("fraud_count"),
+    )
+
+
+USER_DAILY_SPEND_SQL = """
+SELECT user_id, CAST(date_trunc('day', created_at) AS TIMESTAMP) AS transaction_date,
+       CAST(count(*) AS BIGINT) AS tx_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       CAST(count(*) FILTER (WHERE is_fraud) AS BIGINT) AS fraud_count
+FROM pay_transactions WHERE amount > 0 GROUP BY 1, 2
+"""

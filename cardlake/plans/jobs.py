@@ -382,3 +382,7 @@ def merchant_fraud_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_unique_users(_stg_core(spark, data_dir))
+
+
+def user_daily_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.user_daily_spend(_stg_core(spark, data_dir))
