@@ -76,22 +76,34 @@ def feed_extract_page(
     created_at: dt.datetime | None,
     transaction_id: str | None,
     limit: int = PAGE_LIMIT,
+    overfetch: int = 2,
 ) -> DataFrame:
     """The next page after a position: the ``limit`` earliest candidates plus
     any further copies sharing the last one's position, oldest first.
 
-    The ``limit`` earliest rows come from a distributed top-k; only the last
-    position of that top-k (one value) is carried into the final filter.
+    A distributed top-k takes the earliest ``limit * overfetch`` rows after the
+    position (each task keeps only its own earliest rows), and only those are
+    checked against users, growing the fetch until ``limit`` known rows are
+    found or the table is exhausted. The page's last position (one value)
+    then bounds a filtered read of exactly the page's rows, copies included.
     """
-    cands = feed_candidates(tx.where(after(created_at, transaction_id)), users)
-    last = (
-        cands.select(position().alias("p"))
-        .orderBy(F.col("p"))
-        .limit(limit)
-        .agg(F.max("p"))
-        .scalar()
+    later = tx.where(after(created_at, transaction_id))
+    order = [F.asc("created_at"), F.asc("transaction_id")]
+    k = max(limit * overfetch, limit)
+    while True:
+        top = later.orderBy(*order).limit(k)
+        known = feed_candidates(F.broadcast(top), users)
+        if known.count() >= limit or top.count() < k:
+            break
+        k *= 4
+    last = known.select(position().alias("p")).orderBy("p").limit(limit).agg(F.max("p")).first()[0]
+    if last is None:
+        return feed_candidates(later.limit(0), users)
+    last_at, last_id = last["created_at"], last["transaction_id"]
+    upto = (F.col("created_at") < wall_clock(last_at)) | (
+        (F.col("created_at") == wall_clock(last_at)) & (F.col("transaction_id") <= F.lit(last_id))
     )
-    return cands.where(position() <= last).orderBy("created_at", "transaction_id")
+    return feed_candidates(F.broadcast(later.where(upto)), users).orderBy(*order)
 
 
 # Paging through the whole feed ------------------------------------------------------
