@@ -90,7 +90,8 @@ def main(argv: list[str] | None = None) -> int:
         report = batch.daily_batch_run(spark, tx, users, args.out, args.run_date, as_of)
         rows = report.orderBy("check_name").collect()
         for r in rows:
-            print(f"{r['check_name']:60s} {r['observed']:>14.2f} {r['threshold']:>8.2f} {'ok' if r['passed'] else 'FAILED'}")
+            verdict = "ok" if r["passed"] else "FAILED"
+            print(f"{r['check_name']:60s} {r['observed']:>14.2f} {r['threshold']:>8.2f} {verdict}")
         gate_failed = report.where(F.col("check_name").startswith("gate.") & ~F.col("passed")).count()
         return 1 if gate_failed else 0
 
