@@ -75,3 +75,15 @@ def test_silver_layer_category_scan_prunes(spark, data):
     empties = silver.where(F.col("category") == "").count()
     assert back.where(F.col("category") == "").count() == 0
     assert back.where(F.col("category").isNull()).count() == empties + silver.where(F.col("category").isNull()).count()
+
+
+def test_quarantine_split(spark, data):
+    from cardlake.operators import quality
+
+    tx, users = data
+    tagged = quality.validate_transactions_constraints(tx, users)
+    valid, quarantined = layers.write_with_quarantine(tagged, new_run_dir(spark, "test_quarantine"))
+    assert valid.where(F.size("violations") > 0).count() == 0
+    assert quarantined.where(F.size("violations") == 0).count() == 0
+    assert quarantined.count() > 0
+    assert _same(valid.unionByName(quarantined), tagged)
