@@ -128,17 +128,20 @@ def _transfer_table(counts: np.ndarray, limit: int) -> pd.DataFrame:
         return pd.DataFrame({"u": u, "exit_u": u, "closed": np.zeros(limit, dtype=np.int64)})
     cum, nxt = _next_boundaries(counts, limit)
     total = int(cum[-1])
-    # closed_from[j] / tail[j]: pages closed and open rows left when a page closes at j.
-    closed_from = np.zeros(m, dtype=np.int64)
-    tail = np.zeros(m, dtype=np.int64)
-    for j in range(m - 1, -1, -1):
-        k = nxt[j]
-        if k >= m:
-            closed_from[j] = 1
-            tail[j] = total - cum[j]
-        else:
-            closed_from[j] = 1 + closed_from[k]
-            tail[j] = tail[k]
+    # closed_from[j] / tail[j]: pages closed and open rows left when a page
+    # closes at j. Each position points to the position closing the next page
+    # (m when none does); pointer doubling counts the chain and finds its end
+    # in log(m) array steps.
+    pointer = np.append(np.minimum(nxt, m), m)
+    chain = np.append(np.ones(m, dtype=np.int64), 0)
+    last = np.append(np.arange(m, dtype=np.int64), m)
+    while np.any(pointer[:m] < m):
+        live = pointer < m
+        chain = chain + np.where(live, chain[pointer], 0)
+        last = np.where(live, last[pointer], last)
+        pointer = np.where(live, pointer[pointer], pointer)
+    closed_from = chain[:m]
+    tail = total - cum[last[:m]]
     first = np.searchsorted(cum, limit - u, side="left")
     has = first < m
     firsts = np.minimum(first, m - 1)
