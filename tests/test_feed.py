@@ -137,3 +137,33 @@ def test_publish_exactly_once_across_restart(spark, data_root):
     ends = [(p["cursor_created_at"], p["cursor_transaction_id"]) for p in pages]
     newest = feed.feed_cursor(feed.feed_candidates(tx, users)).first()
     assert max(ends) == (newest["cursor_created_at"], newest["cursor_transaction_id"])
+
+
+def test_transfer_tables_match_a_row_by_row_walk():
+    import random
+
+    import numpy as np
+
+    rng = random.Random(4)
+    for _ in range(200):
+        limit = rng.randint(1, 12)
+        counts = np.array([rng.choice([1, 1, 1, 2, 3]) for _ in range(rng.randint(0, 60))], dtype=np.int64)
+        table = feed._transfer_table(counts, limit)
+        for u in range(limit):
+            state, closed = u, 0
+            for n in counts:
+                state += int(n)
+                if state >= limit:
+                    closed += 1
+                    state = 0
+            assert (table["exit_u"][u], table["closed"][u]) == (state, closed)
+        if len(counts):
+            entry = rng.randint(0, limit - 1)
+            pages = feed._page_numbers(counts, limit, entry, 10)
+            state, page = entry, 11
+            for j, n in enumerate(counts):
+                assert pages[j] == page
+                state += int(n)
+                if state >= limit:
+                    page += 1
+                    state = 0
