@@ -88,6 +88,16 @@ def category_bucket_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def known_among(candidates: DataFrame, users: DataFrame) -> tuple[int, int]:
+    """(rows with a known user, all rows) among a small candidate set, in one
+    job; the candidates are broadcast and the users table streams past them."""
+    flagged = F.broadcast(candidates.select("user_id")).join(
+        users.select("user_id", F.lit(True).alias("_known")), "user_id", "left"
+    )
+    row = flagged.agg(F.count_if(F.col("_known").isNotNull()), F.count(F.lit(1))).first()
+    return int(row[0]), int(row[1])
+
+
 LATEST_COLUMNS = [
     "transaction_id",
     "username",
@@ -114,9 +124,9 @@ def latest_transactions(tx: DataFrame, users: DataFrame, n: int = 10, overfetch:
     k = max(n * overfetch, n)
     while True:
         candidates = tx.orderBy(*order).limit(k)
-        known = join_known_users(F.broadcast(candidates), users, ["username"])
-        found = known.count()
-        if found >= n or candidates.count() < k:
+        found, fetched = known_among(candidates, users)
+        if found >= n or fetched < k:
+            known = join_known_users(F.broadcast(candidates), users, ["username"])
             return known.orderBy(*order).limit(n).select(*LATEST_COLUMNS)
         k *= 4
 

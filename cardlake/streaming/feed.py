@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from cardlake.functions.calendar import wall_clock
 from cardlake.operators.clean import KNOWN_USER_COLUMNS, join_known_users
+from cardlake.operators.reports import known_among
 from cardlake.schemas import TRANSACTIONS_SCHEMA
 from cardlake.session import shared_root
 from cardlake.sources import batches
@@ -92,10 +93,11 @@ def feed_extract_page(
     k = max(limit * overfetch, limit)
     while True:
         top = later.orderBy(*order).limit(k)
-        known = feed_candidates(F.broadcast(top), users)
-        if known.count() >= limit or top.count() < k:
+        found, fetched = known_among(top, users)
+        if found >= limit or fetched < k:
             break
         k *= 4
+    known = feed_candidates(F.broadcast(top), users)
     last = known.select(position().alias("p")).orderBy("p").limit(limit).agg(F.max("p")).first()[0]
     if last is None:
         return feed_candidates(later.limit(0), users)
