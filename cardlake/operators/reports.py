@@ -90,11 +90,17 @@ def category_bucket_profile(silver: DataFrame) -> DataFrame:
 
 def known_among(candidates: DataFrame, users: DataFrame) -> tuple[int, int]:
     """(rows with a known user, all rows) among a small candidate set, in one
-    job; the candidates are broadcast and the users table streams past them."""
-    flagged = F.broadcast(candidates.select("user_id")).join(
-        users.select("user_id", F.lit(True).alias("_known")), "user_id", "left"
+    job. The candidates are the broadcast build side of an inner join, so the
+    users table streams past them and is never shuffled."""
+    known = (
+        F.broadcast(candidates.select("user_id"))
+        .join(users.select("user_id"), "user_id", "inner")
+        .select(F.lit(1).alias("_known"))
     )
-    row = flagged.agg(F.count_if(F.col("_known").isNotNull()), F.count(F.lit(1))).first()
+    every = candidates.select(F.lit(0).alias("_known"))
+    row = known.unionByName(every).agg(
+        F.count_if(F.col("_known") == 1), F.count_if(F.col("_known") == 0)
+    ).first()
     return int(row[0]), int(row[1])
 
 
