@@ -51,3 +51,22 @@ def test_hours_do_not_depend_on_the_session_zone(spark, sf0001):
         assert sorted(map(str, a)) == sorted(map(str, b))
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_candidate_checks_never_shuffle_users(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # As if the users table were far too large to broadcast.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        tx, users = read_transactions(spark, sf0001), read_users(spark, sf0001)
+        candidates = tx.orderBy(F.desc("created_at")).limit(40)
+        known = F.broadcast(candidates.select("user_id")).join(users.select("user_id"), "user_id", "inner")
+        plan = plan_text(known, "simple")
+        assert "BroadcastHashJoin" in plan and "BuildLeft" in plan
+        assert "SortMergeJoin" not in plan
+        found, fetched = reports.known_among(candidates, users)
+        assert fetched == 40 and 0 <= found <= 40
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
