@@ -17,12 +17,14 @@ def test_held_out_documents(spark, data_root):
 
 
 def test_odd_rows(spark):
-    texts = {1: "plain good words", 2: "AWFUL!! NOISE!!", 3: None, 4: "", 5: "plain " * 30000}
-    docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()] * 4, "doc_id long, text string, expected_grade string")
-    labels = spark.createDataFrame([(1, 1, 0), (2, 0, 0), (3, None, None), (9, 1, 0)], "doc_id long, quality int, toxic int")
+    texts = {i: f"plain good words {i}" if i % 2 else f"AWFUL!! NOISE!! {i}" for i in range(100)}
+    texts |= {200: None, 201: "", 202: "plain " * 30000}
+    docs = spark.createDataFrame([(i, t, "x") for i, t in [*texts.items()] * 2], "doc_id long, text string, expected_grade string")
+    graded = [(i, i % 2, 0) for i in range(0, 80)]
+    labels = spark.createDataFrame([*graded, (200, None, None), (300, 1, 0)], "doc_id long, quality int, toxic int")
     kept = keep_good(docs, labels)
     assert kept.schema == docs.schema
-    ids = {r.doc_id for r in kept.collect()}
-    assert 1 in ids and 2 not in ids
+    ids = [r.doc_id for r in kept.collect()]
+    assert sorted(i for i in ids if i < 200) == sorted([*range(1, 100, 2)] * 2)
     assert keep_good(docs, labels.limit(0)).count() == docs.count()
     assert keep_good(docs.limit(0), labels).count() == 0
