@@ -27,13 +27,13 @@ from cardlake.llm.text_arrays import NOT_SPACE, chunks, find_words, mix, word_ha
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-# At similarity 0.8, no band of two documents agrees with probability (1 - 0.8^5)^32 = 3e-6.
-BANDS, BAND_ROWS = 32, 5
+# At similarity 0.8, no band of two documents agrees with probability (1 - 0.8^6)^48 = 5e-7.
+BANDS, BAND_ROWS = 48, 6
 BATCH = 32
 MISS_PROBABILITY = 1e-7
-# Rounds of new centres are tried while open pairs outnumber classes by this factor.
-OPEN_PAIRS_PER_CLASS = 4
-CENTRE_ROUNDS = 6
+# While open pairs outnumber classes by this factor, buckets get new centres, as long as
+# that settles half of the pairs each time.
+OPEN_PAIRS_PER_CLASS = 100
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -175,18 +175,19 @@ def exact_set(text: str, shingle_words: int) -> set:
 
 
 def _centre_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member of a bucket with the bucket's centre, which differs from turn to turn."""
-    rank = F.struct(F.lit(0) if turn == 0 else F.xxhash64("class", "bucket", F.lit(turn)), F.col("class").alias("id"))
-    centres = members.groupBy("bucket").agg(F.min(rank)["id"].alias("centre"))
-    pair = members.join(centres, "bucket").where(F.col("class") != F.col("centre"))
-    return pair.select(F.least("class", "centre").alias("a"), F.greatest("class", "centre").alias("b")).distinct()
+    """Each member of a bucket with the bucket's centre, which differs from turn to
+    turn, unless both are in one component already."""
+    rank = F.struct(F.lit(0) if turn == 0 else F.xxhash64("class", "bucket", F.lit(turn)), F.col("class").alias("id"), "component")
+    centres = members.groupBy("bucket").agg(F.min(rank).alias("centre"))
+    pair = members.join(centres, "bucket").where(F.col("component") != F.col("centre.component"))
+    return pair.select(F.least("class", "centre.id").alias("a"), F.greatest("class", "centre.id").alias("b")).distinct()
 
 
 def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     """Members of the buckets that hold several components, with their component."""
     labels = connected_components(links)
     labelled = members.join(labels.withColumnRenamed("node", "class"), "class", "left").select(
-        "bucket", "class", F.coalesce("component", "class").alias("component")
+        "bucket", "class", "n_shingles", F.coalesce("component", "class").alias("component")
     )
     labelled = keep(labelled, "near-dedup-members")
     several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -215,24 +216,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         linkable.groupBy(*sets).agg(F.min("doc_id").alias("class"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "near-dedup-classes",
     )
-    banded = classes.select("class", F.explode("bands").alias("bucket"))
+    banded = classes.select("class", "n_shingles", F.explode("bands").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("bucket")
     members = keep(banded.join(shared, "bucket"), "near-dedup-members")
     compared = members.select("class").distinct()
     texts = keep(docs.select(F.col("doc_id").alias("class"), "text").join(compared, "class"), "near-dedup-texts")
-    links = _verify(_centre_pairs(members, 0), classes, texts, shingle_words, percent)
-    n_classes = compared.count()
-    for turn in range(1, CENTRE_ROUNDS + 1):
-        apart = keep(_apart(members, links), "near-dedup-apart")
-        open_pairs = _open_pairs(apart)
-        if open_pairs <= OPEN_PAIRS_PER_CLASS * n_classes or turn == CENTRE_ROUNDS:
-            break
+    links = _verify(_centre_pairs(members.withColumn("component", F.col("class")), 0), classes, texts, shingle_words, percent)
+    most = OPEN_PAIRS_PER_CLASS * compared.count()
+    apart, turn, before = keep(_apart(members, links), "near-dedup-apart"), 1, None
+    open_pairs = _open_pairs(apart)
+    while open_pairs > most and (before is None or 2 * open_pairs <= before):
         links = links.union(_verify(_centre_pairs(apart, turn), classes, texts, shingle_words, percent))
+        apart, turn, before = keep(_apart(members, links), "near-dedup-apart"), turn + 1, open_pairs
+        open_pairs = _open_pairs(apart)
     if open_pairs:
-        other = apart.select("bucket", F.col("class").alias("b"), F.col("component").alias("other"))
-        across = apart.join(other, "bucket").where((F.col("class") < F.col("b")) & (F.col("component") != F.col("other")))
-        pairs = across.select(F.col("class").alias("a"), "b").distinct()
-        links = links.union(_verify(pairs, classes, texts, shingle_words, percent))
+        other = apart.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("class", "component", "n_shingles")))
+        close = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
+        new = (F.col("class") < F.col("other_class")) & (F.col("component") != F.col("other_component"))
+        pairs = apart.join(other, "bucket").where(close & new).select(F.col("class").alias("a"), F.col("other_class").alias("b"))
+        links = links.union(_verify(pairs.distinct(), classes, texts, shingle_words, percent))
     labels = connected_components(links).withColumnRenamed("node", "class")
     named = classes.select(*sets, "class").join(labels, "class", "left").select(*sets, F.coalesce("component", "class").alias("component"))
     alone = described.where((F.col("n_shingles") == 0) | F.col("doc_id").isNull())

@@ -47,7 +47,6 @@ def slow_components(rows, words, percent):
 @pytest.mark.parametrize("open_pairs", [4, -1])
 def test_same_as_all_pairs(spark, monkeypatch, open_pairs):
     monkeypatch.setattr(near_dedup, "OPEN_PAIRS_PER_CLASS", open_pairs)
-    monkeypatch.setattr(near_dedup, "CENTRE_ROUNDS", 2)
     rows = list(enumerate(made_up_texts()))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_dedup.near_duplicates(docs, 4).collect()}
