@@ -24,7 +24,7 @@ from cardlake.plans import batch
 from cardlake.schemas import TRANSACTIONS_SCHEMA, USERS_SCHEMA
 from cardlake.session import RECOMMENDED_CONF
 from cardlake.sources import database
-from cardlake.sources.tables import read_transactions, read_users
+from cardlake.sources.tables import read_transactions, read_users, stream_path
 from cardlake.sources.topic import FileTopic, KafkaTopic
 from cardlake.streaming import consumer, feed
 
@@ -105,8 +105,8 @@ def main(argv: list[str] | None = None) -> int:
     users = read_users(spark, args.data_dir)
     sink = KafkaTopic(bootstrap_servers=args.kafka) if args.kafka else FileTopic(path=f"{args.out}/topic")
     query = feed.publish_transaction_feed(
-        spark, args.data_dir, users, sink, f"{args.out}/producer",
-        tx_glob="pay_transactions.parquet", available_now=args.once,
+        spark, stream_path(args.data_dir, "pay_transactions"), users, sink, f"{args.out}/producer",
+        available_now=args.once,
     )
     query.awaitTermination()
     return 0

@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports
 from cardlake.plans import batch
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
-from cardlake.sources.tables import read_events, read_transactions, read_users
+from cardlake.sources.tables import read_events, read_transactions, read_users, stream_path
 from cardlake.sources.topic import FileTopic
 from cardlake.streaming import consumer, decode, feed
 
@@ -234,7 +235,7 @@ def daily_batch_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic(data_dir: str) -> FileTopic:
-    return FileTopic(path=data_dir.rstrip("/"), glob="pay_events.parquet")
+    return FileTopic(path=stream_path(data_dir, "pay_events"))
 
 
 def _consumer_paths(spark: SparkSession, job: str) -> consumer.ConsumerPaths:
@@ -330,8 +331,7 @@ def publish_transaction_feed_job(spark: SparkSession, data_dir: str) -> DataFram
     root = new_run_dir(spark, "publish_transaction_feed")
     sink = FileTopic(path=f"{root}/topic")
     query = feed.publish_transaction_feed(
-        spark, data_dir.rstrip("/"), _users(spark, data_dir), sink, f"{root}/producer",
-        tx_glob="pay_transactions.parquet",
+        spark, stream_path(data_dir, "pay_transactions"), _users(spark, data_dir), sink, f"{root}/producer"
     )
     consumer.run_to_end(query)
     return feed.read_published(spark, sink)
@@ -362,8 +362,10 @@ def approx_daily_unique_users_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_category_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    silver = clean.silver_transactions(_tx(spark, data_dir), _users(spark, data_dir), PROCESSED_AT)
-    return analytics.approx_category_amount_quantiles(silver)
+    # Amounts and categories need no user, so the cleaned layer's join is left out.
+    cleaned = clean.normalize_strings(clean.positive_amounts(clean.dedup_transactions(_tx(spark, data_dir))))
+    cleaned = cleaned.withColumn("category", F.nullif(F.col("category"), F.lit("")))
+    return analytics.approx_category_amount_quantiles(cleaned)
 
 
 def transaction_zscore_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,3 +36,9 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENTS_TABLE)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream. A stream reads folders, and a pattern is
+    taken for one whether the table is a single file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"

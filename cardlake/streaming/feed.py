@@ -292,12 +292,7 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1,
 def message_time_text(c: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus a point and the fraction without trailing
     zeros when the fraction is not zero."""
-    col = F.col(c) if isinstance(c, str) else c
-    fraction = F.regexp_replace(F.date_format(col, "SSSSSS"), "0+$", "")
-    return F.concat(
-        F.date_format(col, "yyyy-MM-dd HH:mm:ss"),
-        F.when(fraction != F.lit(""), F.concat(F.lit("."), fraction)).otherwise(F.lit("")),
-    )
+    return (F.col(c) if isinstance(c, str) else c).cast("string")
 
 
 def encode_events(rows: DataFrame) -> DataFrame:
