@@ -257,8 +257,14 @@ def repeated_spans(docs: DataFrame, windows: Windows, finder: Finder) -> DataFra
     )
     shared = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("runs"))
     sized = distinct.join(shared, "anchor")
-    found = _search_shards(sized.where(F.col("runs") <= SHARED_RUNS), windows, finder).unionByName(
-        _search_windows(sized.where(F.col("runs") > SHARED_RUNS), windows)
+    # A run that is the only one of its anchor but has copies repeats whole.
+    copied = (F.col("runs") == 1) & (F.col("copies") > 1)
+    length = F.octet_length("content") if windows.unit == "bytes" else F.size(F.split(F.col("content").cast("string"), " "))
+    whole = F.array(F.struct(F.lit(0).alias("begin"), length.cast("int").alias("end")))
+    found = (
+        _search_shards(sized.where(~copied & (F.col("runs") <= SHARED_RUNS)), windows, finder)
+        .unionByName(_search_windows(sized.where(F.col("runs") > SHARED_RUNS), windows))
+        .unionByName(sized.where(copied).select("anchor", "digest", whole.alias("spans")))
     )
     places = runs.select(*KEYS, "start", "anchor", "digest").distinct().join(found, ["anchor", "digest"])
     moved = F.transform("spans", lambda s: F.struct((s["begin"] + F.col("start")).alias("begin"), (s["end"] + F.col("start")).alias("end")))
