@@ -9,7 +9,7 @@ miss probability are dropped. The rest are compared on their full sets.
 
 Groups of thousands of near copies share their bands. All pairs of such a group
 are never made: its members are compared with one centre first, and then only
-across the components that this leaves apart.
+across the components that this leaves apart, where they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -194,6 +194,47 @@ def _apart(members: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.join(several.where(F.col("low") != F.col("high")).select("bucket"), "bucket")
 
 
+def _rare_pairs(apart: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs of classes from different components that may still be similar enough.
+
+    Each set is put in order of how many sets hold a shingle, rarest first. The first
+    shingle that two similar sets share stands early in both, as all the others that
+    they must share follow it. A passage that very many documents quote comes last in
+    each, so sharing it alone makes no pair, however many they are.
+    """
+    kinds = ", ".join(f"{c} {apart.schema[c].dataType.simpleString()}" for c in ("class", "component"))
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high, data, offsets in chunks(batch.column(2)):
+                text, hashes = shingle_sets(data, offsets, shingle_words)
+                ends = pa.array(np.searchsorted(text, np.arange(high - low + 1)), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64)))
+                columns = [*(batch.column(c)[low:high] for c in (0, 1)), lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["class", "component", "shingles"])
+
+    listed = texts.join(apart, "class").select("class", "component", "text").mapInArrow(list_shingles, f"{kinds}, shingles array<long>")
+    sets = keep(listed.select("class", "component", "shingles", F.xxhash64("shingles").alias("set")), "near-dedup-shingles")
+    held = sets.select("set", F.explode("shingles").alias("shingle"))
+    holders = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where(F.col("holders") > 1)
+    # Shingles of one set alone come first; they are only counted.
+    shared = held.join(holders, "shingle").groupBy("set").agg(F.array_sort(F.collect_set(F.struct("holders", "shingle"))).alias("shared"))
+    size = F.size("shingles")
+    sized = sets.select("class", "component", "set", size.alias("n"), (size - F.ceil(size * percent / 100) + 1).cast("int").alias("early"))
+    alone = F.col("n") - F.size("shared")
+    early = F.slice("shared", F.lit(1), F.greatest(F.col("early") - alone, F.lit(0)))
+    placed = sized.join(shared, "set").select("class", "component", "n", alone.alias("alone"), F.posexplode(early).alias("place", "at"))
+    rare = keep(
+        placed.select("class", "component", "n", (F.col("n") - F.col("alone") - F.col("place")).alias("rest"), F.col("at.shingle").alias("shingle")),
+        "near-dedup-rare",
+    )
+    other = rare.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("class", "component", "n", "rest")))
+    enough = F.least("rest", "other_rest") * (100 + percent) >= (F.col("n") + F.col("other_n")) * percent
+    new = (F.col("class") < F.col("other_class")) & (F.col("component") != F.col("other_component"))
+    met = rare.join(other, (rare["shingle"] == other["shingle"]) & enough & new)
+    return met.select(F.col("class").alias("a"), F.col("other_class").alias("b")).distinct()
+
+
 def _open_pairs(apart: DataFrame) -> int:
     sizes = apart.groupBy("bucket", "component").agg(F.count(F.lit(1)).cast("double").alias("n"))
     open_pairs = sizes.groupBy("bucket").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
@@ -230,11 +271,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
         apart, turn, before = keep(_apart(members, links), "near-dedup-apart"), turn + 1, open_pairs
         open_pairs = _open_pairs(apart)
     if open_pairs:
-        other = apart.select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("class", "component", "n_shingles")))
-        close = F.least("n_shingles", "other_n_shingles") * 100 >= F.greatest("n_shingles", "other_n_shingles") * percent
-        new = (F.col("class") < F.col("other_class")) & (F.col("component") != F.col("other_component"))
-        pairs = apart.join(other, "bucket").where(close & new).select(F.col("class").alias("a"), F.col("other_class").alias("b"))
-        links = links.union(_verify(pairs.distinct(), classes, texts, shingle_words, percent))
+        pairs = _rare_pairs(apart.select("class", "component").distinct(), texts, shingle_words, percent)
+        links = links.union(_verify(pairs, classes, texts, shingle_words, percent))
     labels = connected_components(links).withColumnRenamed("node", "class")
     named = classes.select(*sets, "class").join(labels, "class", "left").select(*sets, F.coalesce("component", "class").alias("component"))
     alone = described.where((F.col("n_shingles") == 0) | F.col("doc_id").isNull())

@@ -55,6 +55,22 @@ def test_same_as_all_pairs(spark, monkeypatch, open_pairs):
     assert 15 < sum(k for _, _, k in expected.values()) < len(rows) - 20
 
 
+def test_rare_shingles_meet_in_every_similar_pair(spark):
+    # A passage that all quote, with more or fewer words of their own around it.
+    r = random.Random(8)
+    passage = [f"said{i}" for i in range(80)]
+    quotes = [" ".join([*passage, *(f"own{i}x{n}" for n in range(r.randrange(5, 40)))]) for i in range(60)]
+    rows = list(enumerate([t for t in made_up_texts()[9:] if t] + quotes))
+    texts = spark.createDataFrame(rows, "class long, text string")
+    found = {(p.a, p.b) for p in near_dedup._rare_pairs(texts.select("class", texts["class"].alias("component")), texts, 4, 80).collect()}
+    sets = [near_dedup.exact_set(t, 4) for _, t in rows]
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i + 1, len(sets))]
+    similar = {(i, j) for i, j in pairs if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    assert similar <= found
+    first = len(rows) - len(quotes)
+    assert {p for p in found if p[0] >= first} == {p for p in similar if p[0] >= first}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c d e f", "x"), (1, "a b c d e f", "x"), (2, "a b c d e f", "y"), (None, "a b c d e f", "z"), (3, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component_id string")
