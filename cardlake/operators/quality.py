@@ -24,6 +24,7 @@ from cardlake.schemas import (
     USER_COLUMNS,
     USER_TEXT_LIMITS,
 )
+from cardlake.session import shared_root
 
 REPORT_COLUMNS = ["check_name", "observed", "threshold", "passed"]
 
@@ -273,13 +274,17 @@ def validate_transactions_constraints(tx: DataFrame, users: DataFrame) -> DataFr
     """Tag each transaction row with the sorted names of the table rules it breaks."""
     tagged = _tag_duplicates(tx, ["transaction_id"])
     # Unknown ids are found among distinct ids first; the rows then join that
-    # (usually small) set, which adaptive execution broadcasts when it is.
+    # (usually small) set. Both sides are checkpointed, as adaptive execution splits
+    # a very active user's join partition only if it comes straight from a shuffle.
+    shared_root(tx.sparkSession)
+    tagged = tagged.checkpoint()
     unknown = (
         tx.select("user_id")
         .where(F.col("user_id").isNotNull())
         .distinct()
         .join(users.select("user_id"), "user_id", "left_anti")
         .select(F.col("user_id").alias("_unknown_user_id"))
+        .checkpoint()
     )
     tagged = tagged.join(unknown, tagged["user_id"] == unknown["_unknown_user_id"], "left")
     rules: list[tuple[str, Column]] = [

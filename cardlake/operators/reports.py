@@ -2,17 +2,18 @@
 
 The raw reports apply no dedup and no amount filter: failed, pending, repeated
 and fraudulent rows count everywhere. Currencies are added together without
-conversion, as the service does; no exchange rate exists in the data.
+conversion, as the service does, but for ``currency_normalized_totals``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions import money_mean, money_sum, pct, round_half_up, truncate_ntz
+from cardlake.functions.calendar import utc_instant
 from cardlake.functions.money import exact_mean
 from cardlake.operators.clean import (
     DEDUP_TRANSACTIONS_SQL,
@@ -20,7 +21,9 @@ from cardlake.operators.clean import (
     join_known_users,
     kept_copy,
     lookback_filter,
+    normalize_strings,
 )
+from cardlake.operators.ordered import with_global_ordinal
 
 
 def total_transactions(tx: DataFrame) -> DataFrame:
@@ -89,11 +92,11 @@ def category_bucket_profile(silver: DataFrame) -> DataFrame:
 
 
 def known_among(candidates: DataFrame, users: DataFrame) -> tuple[int, int]:
-    """(rows with a known user, all rows) among a small candidate set, in one
-    job. The candidates are the broadcast build side of an inner join, so the
-    users table streams past them and is never shuffled."""
+    """(rows with a known user, all rows) among a candidate set, in one job. While
+    the set is small by its row limit, Spark broadcasts it and the users table
+    streams past; a set that grew is shuffled like any other table."""
     known = (
-        F.broadcast(candidates.select("user_id"))
+        candidates.select("user_id")
         .join(users.select("user_id"), "user_id", "inner")
         .select(F.lit(1).alias("_known"))
     )
@@ -132,7 +135,7 @@ def latest_transactions(tx: DataFrame, users: DataFrame, n: int = 10, overfetch:
         candidates = tx.orderBy(*order).limit(k)
         found, fetched = known_among(candidates, users)
         if found >= n or fetched < k:
-            known = join_known_users(F.broadcast(candidates), users, ["username"])
+            known = join_known_users(candidates, users, ["username"])
             return known.orderBy(*order).limit(n).select(*LATEST_COLUMNS)
         k *= 4
 
@@ -155,6 +158,67 @@ def top_spenders(tx: DataFrame, users: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
+def currency_normalized_totals(tx: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per normalised category: rows, the total in US dollars and the rows with an
+    amount but no rate. An amount takes the latest rate on or before its day.
+
+    Rows are summed per category, currency and day first, so rates meet only these
+    sums, and the exact total is rounded once.
+    """
+    daily = (
+        normalize_strings(tx)
+        .groupBy("category", "currency", F.to_date("created_at").alias("day"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.count("amount").alias("amounts"), F.sum("amount").cast("decimal(21,2)").alias("amount"))
+    )
+    until = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    valid = rates.select(F.col("currency").alias("of"), "rate_date", until.alias("until"), F.col("rate_to_usd").cast("decimal(16,8)").alias("rate"))
+    in_time = (F.col("day") >= F.col("rate_date")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return (
+        daily.join(valid, (F.col("currency") == F.col("of")) & in_time, "left")
+        .groupBy("category")
+        .agg(
+            F.sum("rows").alias("tx_count"),
+            F.round(F.sum(F.col("amount") * F.col("rate")), 2).cast("decimal(22,2)").alias("total_usd"),
+            F.coalesce(F.sum(F.when(F.col("rate").isNull(), F.col("amounts"))), F.lit(0)).cast("bigint").alias("unconverted_count"),
+        )
+    )
+
+
+# Rows before a transaction whose times tell when it should have come.
+NEIGHBOURS = 11
+# Rows whose neighbours one task looks at together.
+COMMIT_BLOCK = 100_000
+
+
+def late_transactions_report(commits: DataFrame) -> DataFrame:
+    """Per day: rows, rows committed hours or days late, and the longest delay.
+
+    A row's delay is the median time of the ``NEIGHBOURS`` rows committed just before
+    it minus its own time, at least 0. Rows are numbered in commit order and split into
+    blocks, each with the last rows of the block before, so no task sorts them all.
+    """
+    rows = with_global_ordinal(commits.select("insert_seq", "created_at"), [F.col("insert_seq")])
+    block = F.floor(F.col("ordinal") / COMMIT_BLOCK)
+    next_too = F.floor((F.col("ordinal") + NEIGHBOURS) / COMMIT_BLOCK)
+    copies = rows.select("ordinal", "created_at", block.alias("home"), F.explode(F.array_distinct(F.array(block, next_too))).alias("block"))
+    before = Window.partitionBy("block").orderBy("ordinal").rowsBetween(-NEIGHBOURS, -1)
+    near = F.array_sort(F.collect_list(F.unix_micros(utc_instant("created_at"))).over(before))
+    timed = copies.withColumn("near", near).where(F.col("block") == F.col("home"))
+    median = F.get("near", F.floor((F.size("near") - 1) / 2).cast("int"))
+    lag = F.greatest(F.coalesce(median - F.unix_micros(utc_instant("created_at")), F.lit(0)), F.lit(0))
+    hour = 3_600_000_000
+    return (
+        timed.select(truncate_ntz("day", "created_at").alias("transaction_date"), lag.alias("lag"))
+        .groupBy("transaction_date")
+        .agg(
+            F.count(F.lit(1)).alias("tx_count"),
+            F.count_if((F.col("lag") >= hour) & (F.col("lag") < 24 * hour)).alias("late_hours_count"),
+            F.count_if(F.col("lag") >= 24 * hour).alias("late_days_count"),
+            F.floor(F.max("lag") / 1_000_000).cast("bigint").alias("max_lag_seconds"),
+        )
+    )
+
+
 # DuckDB statements stating each report, over the tables registered as views under
 # their own names. Means use integer cent arithmetic so that they round once.
 
@@ -300,3 +364,28 @@ UNION ALL SELECT 'null_amount', CAST(count(*) FILTER (WHERE amount IS NULL) AS B
 UNION ALL SELECT 'non_positive_amount', CAST(count(*) FILTER (WHERE amount <= 0) AS BIGINT) FROM d
 UNION ALL SELECT 'kept', CAST(count(*) FILTER (WHERE amount > 0) AS BIGINT) FROM d
 """)
+
+CURRENCY_NORMALIZED_TOTALS_SQL = """
+WITH t AS (
+  SELECT lower(trim(category, ' ')) AS category, upper(trim(currency, ' ')) AS currency, amount,
+         CAST(created_at AS DATE) AS day
+  FROM pay_transactions)
+SELECT t.category, count(*) AS tx_count,
+       CAST(round(sum(t.amount * r.rate_to_usd), 2) AS DECIMAL(22,2)) AS total_usd,
+       count(*) FILTER (WHERE t.amount IS NOT NULL AND r.rate_to_usd IS NULL) AS unconverted_count
+FROM t ASOF LEFT JOIN pay_rates r ON t.currency = r.currency AND t.day >= r.rate_date
+GROUP BY t.category
+"""
+
+LATE_TRANSACTIONS_REPORT_SQL = """
+WITH n AS (
+  SELECT created_at, list_sort(list(epoch_us(created_at)) OVER
+           (ORDER BY insert_seq ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING)) AS near
+  FROM pay_commits),
+l AS (SELECT created_at, greatest(coalesce(near[(len(near) + 1) // 2] - epoch_us(created_at), 0), 0) AS lag FROM n)
+SELECT CAST(date_trunc('day', created_at) AS TIMESTAMP) AS transaction_date, count(*) AS tx_count,
+       count(*) FILTER (WHERE lag >= 3600000000 AND lag < 86400000000) AS late_hours_count,
+       count(*) FILTER (WHERE lag >= 86400000000) AS late_days_count,
+       CAST(max(lag) // 1000000 AS BIGINT) AS max_lag_seconds
+FROM l GROUP BY 1
+"""

@@ -18,7 +18,15 @@ from cardlake.operators import analytics, clean, fraud_model, marts, quality, re
 from cardlake.plans import batch
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
-from cardlake.sources.tables import read_events, read_transactions, read_users, stream_path
+from cardlake.sources.tables import (
+    COMMITS_TABLE,
+    RATES_TABLE,
+    read_events,
+    read_table,
+    read_transactions,
+    read_users,
+    stream_path,
+)
 from cardlake.sources.topic import FileTopic
 from cardlake.streaming import consumer, decode, feed
 
@@ -272,8 +280,8 @@ def running_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_category_stats_dedup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _consumer_paths(spark, "running_category_stats_dedup")
-    consumer.run_to_end(consumer.start_category_stats(spark, _topic(data_dir), paths, dedup=True))
-    return consumer.order_stats(consumer.read_category_stats(spark, paths))
+    consumer.run_to_end(consumer.start_first_deliveries(spark, _topic(data_dir), paths))
+    return consumer.order_stats(consumer.read_deduplicated_stats(spark, paths))
 
 
 def consume_transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,12 +293,7 @@ def consume_transaction_stream_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_hourly_category_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _consumer_paths(spark, "stream_hourly_category_summary")
-    queries = [
-        consumer.start_hourly_summary(spark, _topic(data_dir), paths),
-        consumer.start_finished_hours(spark, _topic(data_dir), paths),
-    ]
-    for q in queries:
-        consumer.run_to_end(q)
+    consumer.run_to_end(consumer.start_hourly_summary(spark, _topic(data_dir), paths))
     return consumer.read_hourly_summary(spark, paths)
 
 
@@ -386,5 +389,13 @@ def weekly_unique_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.weekly_unique_users(_stg_core(spark, data_dir))
 
 
+def currency_normalized_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.currency_normalized_totals(_tx(spark, data_dir), read_table(spark, data_dir, RATES_TABLE))
+
+
+def late_transactions_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_transactions_report(read_table(spark, data_dir, COMMITS_TABLE))
+
+
 def user_daily_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.user_daily_spend(_stg_core(spark, data_dir))

@@ -51,25 +51,23 @@ EVENTS_SCHEMA = T.StructType(
     ]
 )
 
-# Field order of the eleven-field feed message.
-MESSAGE_FIELDS = [
-    "transaction_id",
-    "user_id",
-    "username",
-    "country",
-    "amount",
-    "currency",
-    "category",
-    "merchant",
-    "status",
-    "is_fraud",
-    "created_at",
-]
+# Inserted transaction rows in commit order.
+COMMITS_SCHEMA = T.StructType(
+    [
+        T.StructField("insert_seq", T.LongType()),
+        T.StructField("transaction_id", T.StringType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+    ]
+)
 
-# Parse schema for a message value. Every field is read as a string so that a
-# quoted number or an unexpected type never makes the whole record NULL; typing
-# happens afterwards with try_cast.
-MESSAGE_PARSE_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS])
+# US dollars for one unit of a currency, from a day on.
+RATES_SCHEMA = T.StructType(
+    [
+        T.StructField("currency", T.StringType()),
+        T.StructField("rate_date", T.DateType()),
+        T.StructField("rate_to_usd", T.DecimalType(18, 8)),
+    ]
+)
 
 # Columns of the cleaned (silver) layer, in order.
 SILVER_COLUMNS = [

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.schemas import EVENTS_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA
+from cardlake.schemas import COMMITS_SCHEMA, EVENTS_SCHEMA, RATES_SCHEMA, TRANSACTIONS_SCHEMA, USERS_SCHEMA
 
 USERS_TABLE = "pay_users"
 TRANSACTIONS_TABLE = "pay_transactions"
 EVENTS_TABLE = "pay_events"
+COMMITS_TABLE = "pay_commits"
+RATES_TABLE = "pay_rates"
 
 SCHEMAS = {
     USERS_TABLE: USERS_SCHEMA,
     TRANSACTIONS_TABLE: TRANSACTIONS_SCHEMA,
     EVENTS_TABLE: EVENTS_SCHEMA,
+    COMMITS_TABLE: COMMITS_SCHEMA,
+    RATES_TABLE: RATES_SCHEMA,
 }
 
 

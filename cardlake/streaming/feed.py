@@ -97,7 +97,7 @@ def feed_extract_page(
         if found >= limit or fetched < k:
             break
         k *= 4
-    known = feed_candidates(F.broadcast(top), users)
+    known = feed_candidates(top, users)
     last = known.select(position().alias("p")).orderBy("p").limit(limit).agg(F.max("p")).first()[0]
     if last is None:
         return feed_candidates(later.limit(0), users)
@@ -105,7 +105,7 @@ def feed_extract_page(
     upto = (F.col("created_at") < wall_clock(last_at)) | (
         (F.col("created_at") == wall_clock(last_at)) & (F.col("transaction_id") <= F.lit(last_id))
     )
-    return feed_candidates(F.broadcast(later.where(upto)), users).orderBy(*order)
+    return feed_candidates(later.where(upto), users).orderBy(*order)
 
 
 # Paging through the whole feed ------------------------------------------------------

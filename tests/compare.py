@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("pay_users", "pay_transactions", "pay_events")
+TABLES = ("pay_users", "pay_transactions", "pay_events", "pay_commits", "pay_rates")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
