@@ -24,24 +24,27 @@ TILE_ROWS = 8192
 QUERY_TILE_ROWS = 1024
 MERGED_LISTS = 16
 ROWS_AT_ONCE = 128
-LARGEST_COMPONENT = 2**40
+# Larger components count as this; their products are far beyond 64 bits.
+LARGEST = 2.0**1000
 
 
 def integer_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """``vec_id`` and ``v``, the components as floor(scale * x).
+    """``vec_id`` and ``v``, the components as floor(scale * x), held as doubles.
 
-    Rows without an id or a vector, and vectors that are empty or hold NULL, NaN,
-    infinite or absurdly large components, are left out.
+    Rows without an id or a vector, and vectors that are empty or hold NULL, NaN or
+    infinite components, are left out.
     """
-    x = F.transform(F.col(vector_column), lambda c: F.floor(c.cast("double") * scale))
-    sound = F.forall(
-        F.col(vector_column),
-        lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) * scale < LARGEST_COMPONENT),
-    )
+    sound = F.forall(F.col(vector_column), lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < float("inf")))
+
+    def whole(c: Column) -> Column:
+        scaled = F.greatest(F.least(c.cast("double") * scale, F.lit(LARGEST)), F.lit(-LARGEST))
+        # Doubles from 2**52 on are whole numbers, and may be too large for a long.
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
     return (
         vectors.where(F.col(id_column).isNotNull() & (F.size(F.coalesce(vector_column, F.array())) > 0))
         .where(F.coalesce(sound, F.lit(False)))
-        .select(F.col(id_column).cast("long").alias("vec_id"), x.alias("v"))
+        .select(F.col(id_column).cast("long").alias("vec_id"), F.transform(F.col(vector_column), whole).alias("v"))
     )
 
 
@@ -49,13 +52,16 @@ def pack_tiles(vectors: DataFrame, tile_rows: int) -> DataFrame:
     """One row per tile: ``dim``, ``tile``, ids and matrix as bytes, ids ascending.
 
     A tile's rows have one dimension. Of rows with one id the smallest vector stays.
+    The matrix has single precision where that holds its numbers exactly.
     """
     count = max(1, vectors.count())
     tiles = math.ceil(count / tile_rows)
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.assign(v=rows["v"].map(tuple)).sort_values(["vec_id", "v"]).drop_duplicates("vec_id")
-        matrix = np.array(rows["v"].tolist(), dtype=np.int64)
+        matrix = np.array(rows["v"].tolist(), dtype=np.float64)
+        if np.abs(matrix).max() < 2**24:
+            matrix = matrix.astype(np.float32)
         return pd.DataFrame(
             {
                 "dim": [matrix.shape[1]],
@@ -69,16 +75,32 @@ def pack_tiles(vectors: DataFrame, tile_rows: int) -> DataFrame:
     return cut.groupBy("dim", "tile").applyInPandas(pack, "dim int, tile long, ids binary, matrix binary")
 
 
+def read_matrix(data: bytes, dim: int, rows: int) -> np.ndarray:
+    return np.frombuffer(data, np.float32 if len(data) == 4 * dim * rows else np.float64).reshape(rows, dim)
+
+
 def multiply(queries: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-    """Exact inner products, in floating point where that is exact."""
-    bound = float(np.abs(queries).max()) * float(np.abs(candidates).max()) * queries.shape[1]
+    """Exact inner products of whole numbers, in floating point where that is exact.
+
+    The few pairs with larger numbers are multiplied as Python integers; a product
+    beyond 64 bits counts as the nearest number that fits.
+    """
+    reach, highest = np.abs(queries).sum(axis=1, dtype=np.float64), np.abs(candidates).max(axis=1).astype(np.float64)
+    bound = reach.max() * highest.max()
     if bound < 2**24:
         return (queries.astype(np.float32) @ candidates.astype(np.float32).T).astype(np.int64)
+    queries, candidates = queries.astype(np.float64), candidates.astype(np.float64)
     if bound < 2**53:
-        return (queries.astype(np.float64) @ candidates.astype(np.float64).T).astype(np.int64)
-    if bound < 2**63:
-        return queries @ candidates.T
-    raise OverflowError("an inner product doesn't fit 64 bits")
+        return (queries @ candidates.T).astype(np.int64)
+    large = reach[:, None] * highest >= 2**53
+    with np.errstate(all="ignore"):
+        scores = np.where(large, 0, queries @ candidates.T).astype(np.int64)
+    for i in np.flatnonzero(large.any(axis=1)):
+        query = [int(x) for x in queries[i]]
+        for j in np.flatnonzero(large[i]):
+            score = sum(x * int(y) for x, y in zip(query, candidates[j].tolist(), strict=True))
+            scores[i, j] = min(max(score, 1 - 2**63), 2**63 - 1)
+    return scores
 
 
 def best_of_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int) -> pd.DataFrame:
@@ -125,8 +147,9 @@ def top_k(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in batch.to_pylist():
-                q, c = (np.frombuffer(r[x], np.int64).reshape(-1, r["dim"]) for x in ("q_matrix", "matrix"))
-                best = best_of_tile(np.frombuffer(r["q_ids"], np.int64), q, np.frombuffer(r["ids"], np.int64), c, k)
+                q_ids, ids = (np.frombuffer(r[x], np.int64) for x in ("q_ids", "ids"))
+                q, c = read_matrix(r["q_matrix"], r["dim"], len(q_ids)), read_matrix(r["matrix"], r["dim"], len(ids))
+                best = best_of_tile(q_ids, q, ids, c, k)
                 yield pa.RecordBatch.from_pandas(best.assign(part=r["part"]), preserve_index=False)
 
     # Each pair of a query tile and a shard is one row, so pairs spread over tasks.

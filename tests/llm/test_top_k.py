@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -25,3 +27,19 @@ def test_few_candidates(spark):
     frame = spark.createDataFrame([(0, [1.0]), (1, [2.0]), (2, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.vec_id) for r in top_k(frame, F.col("vec_id") == 0).collect()] == [(0, 1)]
     assert top_k(frame.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_large_components(spark):
+    r = np.random.default_rng(6)
+    sizes = [1.0, 3e8, 2.0**31, 1e18, -1e18, 3e38]
+    vectors = [(i, [float(x) * sizes[i % 7 % 6] for x in r.integers(-3, 4, 4)]) for i in range(300)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = top_k(frame, F.col("vec_id") % 20 == 0, k=5, tile_rows=64).collect()
+    whole = [[math.floor(64 * x) for x in v] for _, v in vectors]
+    expected = []
+    for q in range(0, 300, 20):
+        # A score beyond 64 bits counts as the nearest number that fits.
+        scores = [min(max(sum(a * b for a, b in zip(whole[q], v, strict=True)), 1 - 2**63), 2**63 - 1) for v in whole]
+        order = sorted((i for i in range(300) if i != q), key=lambda i: (-scores[i], i))[:5]
+        expected += [(q, n + 1, i, scores[i]) for n, i in enumerate(order)]
+    assert sorted((x.query_id, x["rank"], x.vec_id, x.score) for x in got) == expected
