@@ -12,6 +12,7 @@ repeats cover every repeated string.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,20 +63,26 @@ def suffix_array(symbols: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndar
     return order, common
 
 
-def maximal_repeats(runs: list[bytes], least: int, copies: list[int] | None = None) -> Iterator[tuple[int, np.ndarray]]:
-    """Length and places (in the joined runs, with one separator after each) of every
-    string of ``least`` bytes or more that occurs twice and can't be extended.
+class Repeats(NamedTuple):
+    """Maximal repeats of joined runs. Each of ``groups`` is a length and a range of
+    ``order``, which holds all places where the string occurs. ``longest``: for each
+    place in ``order``, the length of the longest repeat there, or 0."""
 
-    A run with several copies counts as occurring elsewhere, whole.
+    order: np.ndarray
+    groups: list[tuple[int, int, int]]
+    longest: np.ndarray
+
+
+def maximal_repeats(runs: list[bytes], least: int) -> Repeats:
+    """Every string of ``least`` bytes or more that occurs twice and can't be extended.
+
+    Places count through the joined runs, with one separator after each.
     """
     sizes = np.array([len(r) + 1 for r in runs])
     ends = np.cumsum(sizes) - 1
     symbols = np.frombuffer(b"\0".join(runs) + b"\0", np.uint8).astype(np.int64) + 1
     symbols[ends] = 0
     rest = np.repeat(ends, sizes) - np.arange(len(symbols))
-    for i in np.flatnonzero(np.array(copies or []) > 1):
-        if len(runs[i]) >= least:
-            yield len(runs[i]), np.array([ends[i] - len(runs[i])])
     order, common = suffix_array(symbols, int(sizes.max()))
     common[1:] = np.minimum(common[1:], np.minimum(rest[order[1:]], rest[order[:-1]]))
     # A run's first byte has nothing before it that could be shared.
@@ -84,33 +91,51 @@ def maximal_repeats(runs: list[bytes], least: int, copies: list[int] | None = No
     joined = common >= least
     change = np.flatnonzero(np.diff(np.concatenate(([0], joined, [0]))))
     differs = np.concatenate(([0], np.cumsum(before[1:] != before[:-1])))
+    found = Repeats(order, [], np.zeros(len(order), np.int64))
     for low, high in zip(change[::2].tolist(), change[1::2].tolist(), strict=True):
         if differs[high - 1] > differs[low - 1]:  # else nothing inside is left-diverse
-            yield from _intervals(order, common, differs, low - 1, high)
+            _intervals(common, differs, low - 1, high, found)
+    return found
 
 
-def _intervals(order: np.ndarray, common: np.ndarray, differs: np.ndarray, low: int, high: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Left-diverse common-prefix intervals among the suffixes ``low`` to ``high`` - 1."""
+def _intervals(common: np.ndarray, differs: np.ndarray, low: int, high: int, found: Repeats) -> None:
+    """Adds the left-diverse common-prefix intervals among the suffixes ``low`` to ``high`` - 1.
+
+    Intervals close from the inside out, so the first one around a suffix is its
+    longest repeat, and each suffix waits for that one alone.
+    """
     stack: list[tuple[int, int]] = []
+    waiting = [low]
+    differs = differs[low:high].tolist()
     for i, length in enumerate([*common[low + 1 : high].tolist(), 0], low + 1):
         start = i - 1
         while stack and stack[-1][0] > length:
             size, start = stack.pop()
-            if differs[i - 1] > differs[start]:
-                yield size, order[start:i]
+            if differs[i - 1 - low] > differs[start - low]:
+                found.groups.append((size, start, i))
+                while waiting and waiting[-1] >= start:
+                    found.longest[waiting.pop()] = size
         if length and (not stack or stack[-1][0] < length):
             stack.append((length, start))
+        waiting.append(i)
 
 
 def repeated_in_shard(runs: list[bytes], copies: list[int], width: int) -> list[np.ndarray]:
-    """For each run of bytes, which of its windows occur more than once in the shard."""
+    """For each run of bytes, which of its windows occur more than once in the shard.
+
+    A run with several copies occurs elsewhere, whole.
+    """
     sizes = [len(r) + 1 for r in runs]
-    change = np.zeros(sum(sizes) + 1, dtype=np.int64)
-    for length, places in maximal_repeats(runs, width, copies):
-        np.add.at(change, places, 1)
-        np.add.at(change, places + length - width + 1, -1)
-    marks = np.cumsum(change) > 0
     ends = np.cumsum(sizes)
+    order, _, longest = maximal_repeats(runs, width)
+    places, lengths = order[longest > 0], longest[longest > 0]
+    whole = (np.array(copies) > 1) & (np.array(sizes) > width)
+    places = np.concatenate((places, (ends - sizes)[whole]))
+    lengths = np.concatenate((lengths, np.array(sizes)[whole] - 1))
+    change = np.zeros(ends[-1] + 1, dtype=np.int64)
+    np.add.at(change, places, 1)
+    np.add.at(change, places + lengths - width + 1, -1)
+    marks = np.cumsum(change) > 0
     return [marks[end - size : end - width] for end, size in zip(ends, sizes, strict=True)]
 
 

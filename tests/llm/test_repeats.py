@@ -1,6 +1,7 @@
 """Both ways to remove repeated passages against counting every window."""
 
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -71,10 +72,19 @@ def test_repeated_ids_and_empty_table(spark):
 def test_maximal_repeats_have_all_occurrences():
     runs = [b"xabcabcy", b"zabcabcw", b"abc"]
     joined = b"\0".join(runs)
-    found = {joined[p[0] : p[0] + n]: sorted(p.tolist()) for n, p in suffix_array_dedup.maximal_repeats(runs, 3)}
+    order, groups, _ = suffix_array_dedup.maximal_repeats(runs, 3)
+    found = {joined[order[i] : order[i] + n]: sorted(order[i:j].tolist()) for n, i, j in groups}
     assert found == {b"abcabc": [1, 10], b"abc": [1, 4, 10, 13, 18]}
 
 
+def test_long_periodic_bytes_take_seconds():
+    runs = [b"a" * 1_000_000, b"xy" * 100_000]
+    began = time.process_time()
+    marks = suffix_array_dedup.repeated_in_shard(runs, [1, 1], 200)
+    assert all(m.all() for m in marks) and [len(m) for m in marks] == [999_801, 199_801]
+    assert time.process_time() - began < 60
+
+
 def test_automaton_counts():
     r = np.random.default_rng(2)
     text = r.integers(0, 3, 400).tolist()
