@@ -212,10 +212,10 @@ def load_codec(folder: str | None = None) -> BytePairCodec:
 
 def encode_documents(docs: DataFrame, codec: BytePairCodec, text_column: str = "text") -> DataFrame:
     """``docs`` with ``ids`` (binary: little-endian unsigned 32-bit integers) in place
-    of the text. NULL and empty texts have no ids."""
+    of the text; a column so named is replaced. NULL and empty texts have no ids."""
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(codec)
-    rest = [c for c in docs.columns if c != text_column]
+    rest = [c for c in docs.columns if c not in (text_column, "ids")]
     schema = docs.select(*rest).schema.add("ids", "binary")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -219,20 +219,28 @@ def find_contamination(
     return first.select("doc_id", "row", "n_words", F.size("hit").cast("long").alias("n_hit"), "items")
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that hold no benchmark passage; all others go whole."""
-    shared = [docs.sparkSession.sparkContext.broadcast(p) for p in pattern_passes(benchmark, window_words, PASS_BYTES)]
-
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            clean = np.ones(batch.num_rows, dtype=bool)
-            for patterns in shared:
+def keep_clean(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, pass_bytes: int = PASS_BYTES) -> DataFrame:
+    """The documents that hold no benchmark passage; all others go whole.
+
+    Documents are written between two passes, so a task holds the patterns of one.
+    """
+
+    def clean(docs: DataFrame, patterns: PatternSet) -> DataFrame:
+        shared = docs.sparkSession.sparkContext.broadcast(patterns)
+
+        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                kept = np.ones(batch.num_rows, dtype=bool)
                 for low, _, data, offsets in chunks(batch.column("text")):
                     texts = [data[i:j].tobytes() for i, j in zip(offsets, offsets[1:], strict=False)]
-                    clean[[low + i for i in patterns.value.hits(texts)[2]]] = False
-            yield batch.filter(pa.array(clean))
+                    kept[[low + i for i in shared.value.hits(texts)[2]]] = False
+                yield batch.filter(pa.array(kept))
+
+        return docs.mapInArrow(select, docs.schema)
 
-    return docs.mapInArrow(select, docs.schema)
+    for i, patterns in enumerate(pattern_passes(benchmark, window_words, pass_bytes)):
+        docs = clean(keep(docs, "clean-documents") if i else docs, patterns)
+    return docs
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

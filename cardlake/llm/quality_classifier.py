@@ -97,13 +97,16 @@ class OrdinalModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
-def fit_ordinal(text: np.ndarray, feature: np.ndarray, values: np.ndarray, grades: np.ndarray) -> OrdinalModel:
+def fit_ordinal(
+    text: np.ndarray, feature: np.ndarray, values: np.ndarray, grades: np.ndarray, n_grades: int = 2
+) -> OrdinalModel:
     """Maximum likelihood with a quadratic penalty, by Adam steps over all rows.
 
+    There are ``n_grades`` grades at least; one that no row has gets a small chance.
     Features that are rare or tell nothing about grades keep weight 0. Thresholds stay in order,
     being a first one plus positive gaps.
     """
-    n_grades = int(grades.max()) + 1
+    n_grades = max(n_grades, int(grades.max()) + 1)
     seen = np.bincount(feature, minlength=2**FEATURE_BITS)
     at_least = grades[:, None] >= np.arange(1, n_grades)
     telling = np.zeros(len(seen), dtype=bool)
@@ -152,11 +155,12 @@ def fit_ordinal(text: np.ndarray, feature: np.ndarray, values: np.ndarray, grade
     return OrdinalModel(weights, thresholds(state))
 
 
-def train(graded: DataFrame, docs: DataFrame, training_rows: int = TRAINING_ROWS) -> OrdinalModel:
+def train(graded: DataFrame, docs: DataFrame, training_rows: int = TRAINING_ROWS, n_grades: int = 2) -> OrdinalModel:
     """Fits the model on at most ``training_rows`` rows of ``graded`` (``doc_id, grade``).
 
-    Rows without a grade or document are left out. Without any, every document
-    gets the top grade's chance of one half.
+    Rows without a grade or document are left out, and of documents that share an id
+    the smallest text counts. Without any, every document gets the top grade's chance
+    of one half. ``n_grades``: see ``fit_ordinal``.
     """
     sample = (
         graded.where(F.col("grade").isNotNull() & F.col("doc_id").isNotNull())
@@ -177,14 +181,15 @@ def train(graded: DataFrame, docs: DataFrame, training_rows: int = TRAINING_ROWS
                 )
 
     # The sample has a fixed number of ids, so it is small beside any corpus.
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("grade", "text")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    texts = texts.groupBy("doc_id").agg(F.min("grade").alias("grade"), F.min("text").alias("text")).select("grade", "text")
     rows = texts.mapInArrow(featurise, "grade int, feature binary, value binary").toPandas()
     if rows.empty:
         return OrdinalModel(np.zeros(2**FEATURE_BITS, np.float32), np.zeros(1))
     feature = np.frombuffer(b"".join(rows["feature"]), np.int32)
     values = np.frombuffer(b"".join(rows["value"]), np.float32)
     text = np.repeat(np.arange(len(rows)), rows["feature"].map(len) // 4)
-    return fit_ordinal(text, feature, values, rows["grade"].to_numpy(np.int64))
+    return fit_ordinal(text, feature, values, rows["grade"].to_numpy(np.int64), n_grades)
 
 
 def column_tails(column: pa.Array, model: OrdinalModel) -> np.ndarray:
@@ -221,7 +226,7 @@ def document_grade(quality: Column, toxic: Column) -> Column:
 
 def keep_good(docs: DataFrame, labels: DataFrame, least_chance: float = 0.5) -> DataFrame:
     """The documents that are good, not poor or toxic, with ``least_chance`` or more."""
-    model = train(labels.select("doc_id", document_grade(F.col("quality"), F.col("toxic")).alias("grade")), docs)
+    model = train(labels.select("doc_id", document_grade(F.col("quality"), F.col("toxic")).alias("grade")), docs, n_grades=3)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +240,7 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected grade of every document, the chances behind it, and whether it stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels")
-    model = train(labels.select("doc_id", document_grade(F.col("quality"), F.col("toxic")).alias("grade")), docs)
+    model = train(labels.select("doc_id", document_grade(F.col("quality"), F.col("toxic")).alias("grade")), docs, n_grades=3)
     return score_documents(docs, model).select(
         "doc_id",
         "expected_grade",

@@ -174,8 +174,8 @@ def redact_secrets(docs: DataFrame, mask: str = "<secret>", example_owners: int
     Overlapping spans become one mask. NULL texts stay NULL.
     """
     live = F.filter("spans", lambda s: s["verdict"] == "live")
-    found = scan_secrets(docs, example_owners=example_owners).select("row", live.alias("live")).where(F.size("live") > 0)
-    found = found.groupBy("row").agg(F.first("live").alias("live"))
+    found = scan_secrets(docs, example_owners=example_owners).select(F.col("row").alias("__row"), live.alias("__live")).where(F.size("__live") > 0)
+    found = found.groupBy("__row").agg(F.first("__live").alias("__live"))
     keyed = docs.withColumn("__row", row_key("doc_id", "text"))
     text = F.col("text")
     begin = F.struct(F.lit(0).cast("int").alias("at"), F.lit("").alias("out"))
@@ -189,9 +189,9 @@ def redact_secrets(docs: DataFrame, mask: str = "<secret>", example_owners: int
             F.when(fresh, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
         )
 
-    masked = F.aggregate("live", begin, cut, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
+    masked = F.aggregate("__live", begin, cut, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
     columns = [F.coalesce(masked, text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    return keyed.join(found.withColumnRenamed("row", "__row"), "__row", "left").select(*columns)
+    return keyed.join(found, "__row", "left").select(*columns)
 
 
 def secret_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,13 @@ def test_empty_documents(spark, sf0001):
     for _, stage in corpus_pipeline.STAGES:
         docs = keep(stage(spark, docs, sf0001), "test")
     assert docs.count() == 0
+
+
+def test_columns_with_clashing_names(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(50)
+    names = ["live", "ids", "spans", "row", "grade", "key", "kept", "owner", "component_id"]
+    docs = docs.selectExpr("*", *(f"cast(doc_id as string) as {n}" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = keep(stage(spark, docs, sf0001), "test")
+        for n in names:
+            assert n == "ids" and name == "encoding" or docs.where(f"{n} <> doc_id").count() == 0, (name, n)

@@ -28,3 +28,10 @@ def test_odd_rows(spark):
     assert sorted(i for i in ids if i < 200) == sorted([*range(1, 100, 2)] * 2)
     assert keep_good(docs, labels.limit(0)).count() == docs.count()
     assert keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_one_grade_only(spark):
+    docs = spark.createDataFrame([(i, f"made up words {i}") for i in range(30)], "doc_id long, text string")
+    for quality, toxic, stay in ((0, 1, 0), (0, 0, 0), (1, 0, 30)):
+        labels = spark.createDataFrame([(i, quality, toxic) for i in range(20)], "doc_id long, quality int, toxic int")
+        assert keep_good(docs, labels).count() == stay
