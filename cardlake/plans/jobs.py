@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports
+from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports, retention, velocity
 from cardlake.plans import batch
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
@@ -298,7 +298,7 @@ def stream_hourly_category_summary_job(spark: SparkSession, data_dir: str) -> Da
 
 
 def periodic_snapshots_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consumer.periodic_snapshots(decode.decode_events(read_events(spark, data_dir)), every=50)
+    return consumer.periodic_snapshots(decode.decode_events(read_events(spark, data_dir), keep=("timestamp",)), every=50)
 
 
 def live_summary_every_50_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,3 +399,13 @@ def late_transactions_report_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def user_daily_spend_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.user_daily_spend(_stg_core(spark, data_dir))
+
+
+def transaction_velocity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return velocity.transaction_velocity(_tx(spark, data_dir))
+
+
+def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users' sets of active weeks are written first; cohorts and their sizes are read from them."""
+    weeks, _ = layers.publish_table(retention.active_weeks(_stg_core(spark, data_dir)), new_run_dir(spark, "active_weeks"))
+    return retention.user_retention(weeks)

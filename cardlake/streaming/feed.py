@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -326,10 +326,37 @@ def _publish_batch(messages: DataFrame, sink: KafkaTopic | FileTopic, batch_id:
         batches.write_batch(messages, sink.path, batch_id)
 
 
+def read_waiting(spark: SparkSession, state_root: str, before: int) -> DataFrame:
+    """Transactions that wait for their user before step ``before``: those left by the
+    last retry, and those set aside since."""
+    base = batches.latest_step(spark, f"{state_root}/waiting", before)
+    since = base[0] if base else 0
+    added = batches.committed_batches(spark, f"{state_root}/unmatched")
+    paths = [path for step, path in added.items() if since <= step < before] + ([base[1]] if base else [])
+    return spark.read.schema(TRANSACTIONS_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], TRANSACTIONS_SCHEMA)
+
+
+def _retry_waiting(spark: SparkSession, users: DataFrame, sink: KafkaTopic | FileTopic, state_root: str, step: int) -> None:
+    """Publishes waiting transactions whose user is known by now, and keeps the others.
+
+    Done again for the same step, a file topic's attempt is replaced, so it starts from
+    what waited before the step; messages in Kafka stay, so there it goes on from what the
+    last attempt left.
+    """
+    rows = read_waiting(spark, state_root, step + isinstance(sink, KafkaTopic))
+    known = encode_events(feed_candidates(rows, users)).select(F.lit(_topic_name(sink)).alias("topic"), "key", "value")
+    _publish_batch(known, sink, step)
+    batches.write_batch(rows.join(users.select("user_id"), "user_id", "left_anti").select(*rows.columns), f"{state_root}/waiting", step)
+
+
+def _topic_name(sink: KafkaTopic | FileTopic) -> str:
+    return sink.topic if isinstance(sink, KafkaTopic) else TOPIC
+
+
 def publish_transaction_feed(
     spark: SparkSession,
     tx_folder: str,
-    users: DataFrame,
+    users: DataFrame | Callable[[], DataFrame],
     sink: KafkaTopic | FileTopic,
     state_root: str,
     tx_glob: str | None = None,
@@ -338,21 +365,28 @@ def publish_transaction_feed(
     max_files_per_trigger: int | None = None,
     recursive: bool = False,
     page_limit: int | None = PAGE_LIMIT,
+    retry_every: int = 100,
 ):
-    """The producer job: publish every known-user transaction once.
+    """The producer job: publish every transaction once, as soon as its user is known.
 
     The transactions table is read as a file stream with its explicit schema,
     so progress is kept by file in the checkpoint: rows that arrive later with
     an older ``created_at`` are still published, and a restart resumes after
-    the last committed micro-batch. Each micro-batch joins the users table
-    (read fresh per batch), encodes its messages and publishes them as one
-    unit. The batch is split into pages of ``page_limit`` rows in position
+    the last committed micro-batch. Each micro-batch joins the users table,
+    encodes its messages and publishes them as one unit. Give ``users`` as a
+    function to have the table read anew each time.
+
+    Transactions without a known user wait. They are tried again at each start and
+    after every ``retry_every`` micro-batches; in between, a micro-batch only adds its
+    own to those that wait.
+
+    Each batch is split into pages of ``page_limit`` rows in position
     order (copies of a position never split), numbered on from the previous
     batch's last page, and the end position of every page is stored beside the
-    batch. With a Kafka sink the
-    producer waits for all replicas and retries; with a file sink a replayed
-    micro-batch writes a new attempt and readers keep one attempt per batch,
-    so nothing lands twice.
+    batch. With a file sink a replayed micro-batch writes a new attempt and readers
+    keep one attempt per batch, so nothing lands twice. With Kafka the producer waits
+    for all replicas and retries; a batch whose end was stored isn't sent again, but a
+    stop between sending and storing it repeats that batch.
     """
     reader = spark.readStream.schema(TRANSACTIONS_SCHEMA)
     if tx_glob:
@@ -361,32 +395,44 @@ def publish_transaction_feed(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
-    rows = feed_candidates(reader.parquet(tx_folder), users)
-    topic = sink.topic if isinstance(sink, KafkaTopic) else TOPIC
+    read_users = users if callable(users) else lambda: users
     pages_location = f"{state_root}/positions"
 
+    # Batch b is step 2b + 1, and step 2b retries what waits before it.
     def handle(batch: DataFrame, batch_id: int) -> None:
+        step = 2 * batch_id + 1
+        if isinstance(sink, KafkaTopic) and step in batches.committed_batches(spark, pages_location):
+            return
+        known_users = read_users()
+        if batch_id and batch_id % retry_every == 0:
+            _retry_waiting(spark, known_users, sink, state_root, step - 1)
         batch.persist()
         try:
-            before = batches.latest_batch(spark, pages_location, before=batch_id)
+            rows = feed_candidates(batch, known_users)
+            before = batches.latest_batch(spark, pages_location, before=step)
             last_page = 0
             if before is not None:
                 last_page = spark.read.schema(PAGE_POSITION_SCHEMA).parquet(before).agg(F.max("page")).first()[0] or 0
-            paged = assign_pages(batch, page_limit, first_page=last_page + 1) if page_limit else batch.withColumn(
+            paged = assign_pages(rows, page_limit, first_page=last_page + 1) if page_limit else rows.withColumn(
                 "page", F.lit(last_page + 1).cast("bigint")
             )
-            messages = encode_events(batch).select(F.lit(topic).alias("topic"), "key", "value")
-            _publish_batch(messages, sink, batch_id)
+            messages = encode_events(rows).select(F.lit(_topic_name(sink)).alias("topic"), "key", "value")
+            _publish_batch(messages, sink, step)
+            unmatched = batch.join(known_users.select("user_id"), "user_id", "left_anti").select(*batch.columns)
+            batches.write_batch(unmatched, f"{state_root}/unmatched", step)
             ends = paged.groupBy("page").agg(F.max(position()).alias("p")).select(
                 "page",
                 F.col("p.created_at").alias("cursor_created_at"),
                 F.col("p.transaction_id").alias("cursor_transaction_id"),
             )
-            batches.write_batch(ends, pages_location, batch_id)
+            batches.write_batch(ends, pages_location, step)
         finally:
             batch.unpersist()
 
-    writer = rows.writeStream.option("checkpointLocation", f"{state_root}/_checkpoint").foreachBatch(handle)
+    last = batches.latest_step(spark, pages_location)
+    if last:
+        _retry_waiting(spark, read_users(), sink, state_root, last[0] + 1)
+    writer = reader.parquet(tx_folder).writeStream.option("checkpointLocation", f"{state_root}/_checkpoint").foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 

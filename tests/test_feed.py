@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.session import new_run_dir
+from cardlake.sources import batches
 from cardlake.sources.tables import read_transactions, read_users
 from cardlake.sources.topic import FileTopic
-from cardlake.streaming import consumer, feed
+from cardlake.streaming import audit, consumer, feed, paged_publisher
 from cardlake.streaming.decode import decode_events
 
 
@@ -167,3 +168,77 @@ def test_transfer_tables_match_a_row_by_row_walk():
                 if state >= limit:
                     page += 1
                     state = 0
+
+
+def _same_messages(published, expected):
+    got, want = (df.select("key", "value") for df in (published, expected))
+    return got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_transactions_wait_for_their_user(spark, data_root):
+    d = os.path.join(data_root, "odd")
+    tx, users = read_transactions(spark, d), read_users(spark, d)
+    root = new_run_dir(spark, "test_waiting")
+    sink = FileTopic(path=f"{root}/topic")
+    late = F.col("user_id").endswith("0")
+
+    def run(n):
+        query = feed.publish_transaction_feed(
+            spark, f"{root}/tx", lambda: spark.read.schema(users.schema).parquet(f"{root}/users/*"), sink, f"{root}/producer",
+            tx_glob="*.parquet", recursive=True, max_files_per_trigger=1, retry_every=2,
+        )
+        consumer.run_to_end(query)
+        return feed.read_published(spark, sink).count() - n
+
+    tx.repartition(3).write.parquet(f"{root}/tx/part0")
+    users.where(~late).write.parquet(f"{root}/users/part0")
+    first = run(0)
+    assert _same_messages(feed.read_published(spark, sink), feed.encode_events(feed.feed_candidates(tx, users.where(~late))))
+    users.where(late).write.parquet(f"{root}/users/part1")
+    assert run(first) > 0  # no new transactions, but new users
+    assert _same_messages(feed.read_published(spark, sink), feed.encode_events(feed.feed_candidates(tx, users)))
+    assert run(feed.read_published(spark, sink).count()) == 0
+
+
+def test_paged_publisher_resumes_from_its_log(spark, tables, monkeypatch):
+    tx, users = tables
+    root = new_run_dir(spark, "test_pages")
+    sink, log = FileTopic(path=f"{root}/topic"), f"{root}/log"
+    run = lambda pages=None: paged_publisher.publish_pages(spark, tx, users, sink, log, limit=100, max_pages=pages)
+    run(2)
+    # A stop after the third page is published and before its position is stored.
+    write = batches.write_batch
+
+    def stop_at_log(df, location, batch_id):
+        if location == log:
+            raise InterruptedError
+        return write(df, location, batch_id)
+
+    for pages in (1, None):
+        monkeypatch.setattr(batches, "write_batch", stop_at_log)
+        with pytest.raises(InterruptedError):
+            run(pages)
+        monkeypatch.undo()
+    run()
+    expected = _sequential_pages(feed.feed_candidates(tx, users).collect(), 100)
+    rows = paged_publisher.read_log(spark, log).orderBy("page").collect()
+    assert [tuple(r) for r in rows] == [
+        (1 if i < 3 else 2, i, len(p), p[-1]["created_at"], p[-1]["transaction_id"]) for i, p in enumerate(expected, start=1)
+    ]
+    assert _same_messages(feed.read_published(spark, sink), feed.encode_events(feed.feed_candidates(tx, users)))
+    run()
+    assert paged_publisher.read_log(spark, log).count() == len(expected)
+
+
+def test_audit_finds_planted_faults(spark, tables):
+    tx, users = tables
+    rows = feed.feed_candidates(tx, users)
+    assert audit.audit_published_feed(rows, feed.encode_events(rows)).count() == 0
+    # The topic lacks one message, holds another three times and a third with another amount.
+    ids = [r[0] for r in rows.groupBy("transaction_id").count().where("count = 1").orderBy("transaction_id").limit(3).collect()]
+    own = F.col("transaction_id")
+    changed = rows.withColumn("amount", F.when(own == ids[2], F.lit(-1.25).cast("decimal(12,2)")).otherwise(F.col("amount")))
+    more = changed.where(own == ids[1])
+    topic = feed.encode_events(changed.where(own != ids[0]).unionByName(more).unionByName(more))
+    found = {tuple(r) for r in audit.audit_published_feed(rows, topic).collect()}
+    assert found == {(ids[0], 1, 0), (ids[1], 0, 2), (ids[2], 1, 1)}
