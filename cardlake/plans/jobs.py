@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports, retention, velocity
-from cardlake.plans import batch
+from cardlake.plans import batch, dashboard
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
 from cardlake.sources.tables import (
@@ -409,3 +409,9 @@ def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users' sets of active weeks are written first; cohorts and their sizes are read from them."""
     weeks, _ = layers.publish_table(retention.active_weeks(_stg_core(spark, data_dir)), new_run_dir(spark, "active_weeks"))
     return retention.user_retention(weeks)
+
+
+def dashboard_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's relations, published here and read in a session of their own."""
+    dashboard.publish_dashboard(_tx(spark, data_dir), _users(spark, data_dir), new_run_dir(spark, "dashboard"))
+    return dashboard.dashboard_series(spark.newSession())
