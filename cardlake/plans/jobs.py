@@ -28,7 +28,7 @@ from cardlake.sources.tables import (
     stream_path,
 )
 from cardlake.sources.topic import FileTopic
-from cardlake.streaming import consumer, decode, feed
+from cardlake.streaming import consumer, decode, feed, scoring
 
 RUN_DATE = dt.date(2026, 3, 3)
 AS_OF = dt.datetime(2026, 3, 3, 0, 0, 0)
@@ -377,8 +377,16 @@ def transaction_zscore_outliers_job(spark: SparkSession, data_dir: str) -> DataF
 
 def fraud_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "fraud_classifier")
-    result = fraud_model.train_and_score(_tx(spark, data_dir), _users(spark, data_dir), f"{root}/model")
-    return result.scores.select("transaction_id", "fraud_score")
+    scores = fraud_model.score_held_out(_tx(spark, data_dir), _users(spark, data_dir), f"{root}/model")
+    return scores.select("transaction_id", "fraud_score")
+
+
+def score_feed_fraud_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A model trained on the table and saved, then applied to the feed as a stream."""
+    root = new_run_dir(spark, "score_feed_fraud")
+    fraud_model.train(_tx(spark, data_dir), _users(spark, data_dir), f"{root}/model")
+    consumer.run_to_end(scoring.start_fraud_scores(spark, _topic(data_dir), f"{root}/model", f"{root}/scores"))
+    return scoring.read_fraud_scores(spark, f"{root}/scores")
 
 
 def merchant_fraud_rates_job(spark: SparkSession, data_dir: str) -> DataFrame:

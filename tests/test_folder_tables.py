@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardlake.operators import fraud_model
+from cardlake.session import new_run_dir
 from cardlake.plans import jobs
 from cardlake.streaming.decode import decode_events, unparseable_events
 
@@ -48,5 +49,6 @@ def test_text_after_an_object_is_set_aside(spark):
 def test_fraud_model_takes_any_number_of_countries(spark, sf001):
     users = spark.read.parquet(f"{sf001}/pay_users.parquet")
     users = users.withColumn("country", F.concat(F.lit("land "), F.pmod(F.xxhash64("user_id"), F.lit(500))))
-    result = fraud_model.train_and_score(spark.read.parquet(f"{sf001}/pay_transactions.parquet"), users)
-    assert fraud_model.area_under_roc(result.scores) > 0.9
+    tx = spark.read.parquet(f"{sf001}/pay_transactions.parquet")
+    scores = fraud_model.score_held_out(tx, users, new_run_dir(spark, "test_countries"))
+    assert fraud_model.area_under_roc(scores) > 0.9
