@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.calendar import wall_clock
 from cardlake.operators import clean, marts
+from cardlake.schemas import TRANSACTIONS_SCHEMA
 from cardlake.sources import day_table
 
 
@@ -49,3 +50,9 @@ def update_daily_summary(spark: SparkSession, tx: DataFrame, root: str, arrived:
         summary = marts.daily_summary(clean.stg_core(tx.where(within_days(days))))
         day_table.replace_days(summary, "transaction_date", days, root)
     return days
+
+
+def read_daily_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The stored mart, with the columns of ``marts.daily_summary``."""
+    schema = marts.daily_summary(clean.stg_core(spark.createDataFrame([], TRANSACTIONS_SCHEMA))).schema
+    return day_table.read_days(spark, root, schema)

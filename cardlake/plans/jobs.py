@@ -28,7 +28,7 @@ from cardlake.sources.tables import (
     stream_path,
 )
 from cardlake.sources.topic import FileTopic
-from cardlake.streaming import consumer, decode, feed, scoring
+from cardlake.streaming import consumer, decode, feed, paged_publisher, scoring
 
 RUN_DATE = dt.date(2026, 3, 3)
 AS_OF = dt.datetime(2026, 3, 3, 0, 0, 0)
@@ -340,6 +340,15 @@ def publish_transaction_feed_job(spark: SparkSession, data_dir: str) -> DataFram
     return feed.read_published(spark, sink)
 
 
+def resume_feed_publishing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of a paged publisher that is stopped after two pages and started again."""
+    root = new_run_dir(spark, "resume_feed_publishing")
+    sink, log = FileTopic(path=f"{root}/topic"), f"{root}/log"
+    for pages in (2, None):
+        paged_publisher.publish_pages(spark, _tx(spark, data_dir), _users(spark, data_dir), sink, log, max_pages=pages)
+    return paged_publisher.read_log(spark, log)
+
+
 # Table rules ------------------------------------------------------------------------
 
 

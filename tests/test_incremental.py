@@ -23,7 +23,7 @@ def test_update_equals_rebuild(spark, data_root, scale, monkeypatch):
     late = (F.col("created_at") >= "2026-03-01") | ((F.col("created_at") >= "2026-02-26") & F.col("transaction_id").endswith("0"))
     root = new_run_dir(spark, "test_days")
     whole = marts.daily_summary(clean.stg_core(tx))
-    stored = lambda: day_table.read_days(spark, root, whole.schema)
+    stored = lambda: incremental.read_daily_summary(spark, root)
 
     incremental.update_daily_summary(spark, tx.where(~late), root)
     before = day_table.read_manifest(spark, root)
@@ -53,11 +53,10 @@ def test_update_equals_rebuild(spark, data_root, scale, monkeypatch):
 def test_update_without_rows(spark, data_root):
     tx = read_transactions(spark, os.path.join(data_root, "sf0.001"))
     root = new_run_dir(spark, "test_no_days")
-    schema = marts.daily_summary(clean.stg_core(tx)).schema
-    assert day_table.read_days(spark, root, schema).count() == 0
+    assert incremental.read_daily_summary(spark, root).count() == 0
     incremental.update_daily_summary(spark, tx.limit(0), root)
     assert incremental.update_daily_summary(spark, tx, root, tx.limit(0)) == []
-    assert day_table.read_days(spark, root, schema).count() == 0
+    assert incremental.read_daily_summary(spark, root).count() == 0
 
 
 def test_days_become_ranges_of_time(spark):
