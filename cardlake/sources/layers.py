@@ -5,13 +5,15 @@ Every write goes to a new version folder ``v=<stamp>``. Spark's file committer
 writes ``_SUCCESS`` into that folder only after the whole job committed, so a
 reader takes the newest version that holds ``_SUCCESS``. A rerun therefore
 replaces what readers see in one step, a failed or interrupted write leaves the
-previous version readable, and other dates are never touched. Superseded
+previous version readable, and other dates are never touched. A version that changes
+few files can inherit the others from earlier ones. Superseded
 versions stay in place for an operator's retention policy to remove.
 
 Layout::
 
     <root>/<table>/date=<YYYY-MM-DD>/v=<stamp>/part-*.parquet   dated snapshots
     <root>/v=<stamp>/category=<value>/part-*.parquet            the cleaned layer
+    <location>/inherited/v=<stamp>/part-*.parquet               names of inherited files
 """
 
 from __future__ import annotations
@@ -61,20 +63,43 @@ def latest_version(spark: SparkSession, location: str) -> str:
     raise NoCommittedVersion(f"no committed version under {location}")
 
 
+def _inherited(spark: SparkSession, version: str) -> list[str]:
+    """Files of earlier versions that belong to this one."""
+    listing = "/inherited/".join(version.rsplit("/", 1))
+    return [r["file"] for r in spark.read.schema("file string").parquet(listing).collect()] if fs.exists(spark, listing) else []
+
+
+def read_latest(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The newest committed version under ``location``, with the columns of ``schema``."""
+    path = latest_version(spark, location)
+    older = _inherited(spark, path)
+    if not older:
+        return spark.read.schema(schema).parquet(path)
+    # Seen from the location, versions are one more level of partitions.
+    return spark.read.schema(schema).option("basePath", location).parquet(path, *older).select(*schema.names)
+
+
 def write_version(
     df: DataFrame,
     location: str,
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
+    inherit: list[str] | None = None,
 ) -> tuple[str, int]:
     """Write ``df`` as a new version under ``location``; returns (path, rows).
 
     The row count is observed on the write itself, so the data is computed once.
     ``sort_within`` orders rows inside each task's files (no shuffle), which
     gives tight Parquet row-group statistics on that column for later filters.
+    ``inherit`` names files of earlier versions that stay part of the table as they are;
+    they are listed before the version itself can be seen.
     """
     spark = df.sparkSession
-    path = f"{location.rstrip('/')}/{_new_version()}"
+    version = _new_version()
+    path = f"{location.rstrip('/')}/{version}"
+    if inherit:
+        files = spark.createDataFrame([(f,) for f in inherit], "file string")
+        files.coalesce(1).write.parquet(f"{location.rstrip('/')}/inherited/{version}")
     obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
     if sort_within:
         df = df.sortWithinPartitions(*sort_within)
@@ -123,8 +148,7 @@ def bronze_read(
     spark: SparkSession, root: str, table: str, run_date: dt.date, schema: T.StructType
 ) -> DataFrame:
     """Read ``run_date``'s snapshot of ``table`` only, with the source schema."""
-    path = latest_version(spark, snapshot_location(root, table, run_date))
-    return spark.read.schema(schema).parquet(path)
+    return read_latest(spark, snapshot_location(root, table, run_date), schema)
 
 
 def silver_write(silver: DataFrame, root: str) -> tuple[str, int]:
@@ -140,15 +164,14 @@ def silver_write(silver: DataFrame, root: str) -> tuple[str, int]:
     return write_version(silver.hint("rebalance", "category"), root, partition_by=["category"])
 
 
-_SILVER_READ_SCHEMA = T.StructType(
+SILVER_STORED_SCHEMA = T.StructType(
     [f for f in SILVER_SCHEMA.fields if f.name != "category"] + [T.StructField("category", T.StringType())]
 )
 
 
 def silver_read(spark: SparkSession, root: str) -> DataFrame:
     """The committed cleaned layer in its column order."""
-    path = latest_version(spark, root)
-    return spark.read.schema(_SILVER_READ_SCHEMA).parquet(path).select(*SILVER_COLUMNS)
+    return read_latest(spark, root, SILVER_STORED_SCHEMA).select(*SILVER_COLUMNS)
 
 
 def silver_category_scan(spark: SparkSession, root: str, category: str) -> DataFrame:
