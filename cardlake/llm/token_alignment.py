@@ -45,7 +45,7 @@ CUT = re.compile(f"(?<=[^{SPACES}]) (?=[^{SPACES}])")
 # Words encoded as one text.
 JOINT_WORDS = 2000
 # Bytes of text aligned together; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 
 class Rows(NamedTuple):
