@@ -102,10 +102,10 @@ def main(argv: list[str] | None = None) -> int:
             q.awaitTermination()
         return 0
 
-    users = read_users(spark, args.data_dir)
     sink = KafkaTopic(bootstrap_servers=args.kafka) if args.kafka else FileTopic(path=f"{args.out}/topic")
     query = feed.publish_transaction_feed(
-        spark, stream_path(args.data_dir, "pay_transactions"), users, sink, f"{args.out}/producer",
+        spark, stream_path(args.data_dir, "pay_transactions"), lambda: read_users(spark, args.data_dir), sink,
+        f"{args.out}/producer",
         available_now=args.once,
     )
     query.awaitTermination()

@@ -334,7 +334,7 @@ def publish_transaction_feed_job(spark: SparkSession, data_dir: str) -> DataFram
     root = new_run_dir(spark, "publish_transaction_feed")
     sink = FileTopic(path=f"{root}/topic")
     query = feed.publish_transaction_feed(
-        spark, stream_path(data_dir, "pay_transactions"), _users(spark, data_dir), sink, f"{root}/producer"
+        spark, stream_path(data_dir, "pay_transactions"), lambda: _users(spark, data_dir), sink, f"{root}/producer"
     )
     consumer.run_to_end(query)
     return feed.read_published(spark, sink)
