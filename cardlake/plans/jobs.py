@@ -14,7 +14,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardlake.operators import analytics, clean, fraud_model, marts, quality, reports, retention, velocity
+from cardlake.operators import (
+    accounts,
+    analytics,
+    clean,
+    fraud_model,
+    fraud_rules,
+    marts,
+    quality,
+    reports,
+    retention,
+    segments,
+    velocity,
+)
 from cardlake.plans import batch, dashboard
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
@@ -428,6 +440,24 @@ def user_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.user_retention(weeks)
 
 
+def user_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-user mart is written first, as its measures are read several times."""
+    metrics, _ = layers.publish_table(user_metrics_job(spark, data_dir), new_run_dir(spark, "user_segments"))
+    return segments.user_segments(metrics)
+
+
+def duplicate_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.duplicate_accounts(_users(spark, data_dir))
+
+
+# From this day on, transactions test the alert rules instead of setting them.
+RULES_TESTED_FROM = dt.datetime(2026, 2, 22)
+
+
+def fraud_amount_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fraud_rules.fraud_amount_rules(_tx(spark, data_dir), RULES_TESTED_FROM)
+
+
 def dashboard_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's relations, published here and read in a session of their own."""
     dashboard.publish_dashboard(_tx(spark, data_dir), _users(spark, data_dir), new_run_dir(spark, "dashboard"))
