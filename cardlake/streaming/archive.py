@@ -41,8 +41,7 @@ def start_archive(
 
 
 def _new_batches(spark: SparkSession, root: str, mark: int | None) -> dict[int, str]:
-    found = batches.committed_batches(spark, f"{root}/arrived")
-    return {batch_id: path for batch_id, path in found.items() if mark is None or batch_id > mark}
+    return batches.committed_batches(spark, f"{root}/arrived", after=-1 if mark is None else mark)
 
 
 def _read(spark: SparkSession, parent: str, folders: list[str]) -> DataFrame:
