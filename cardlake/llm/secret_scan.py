@@ -126,7 +126,9 @@ def scan_secrets(
     single = found.select("id", "row", "owner", "repository", F.explode("candidates").alias("c")).select(
         "id", "row", "owner", "repository", "c.*"
     )
-    counts = ownership(single)
+    # Stored first, so that adaptive execution can split the join partition of a value
+    # that very many documents hold.
+    counts = keep(ownership(single), "secret-owners")
     verdict = F.when(F.col("owners") >= example_owners, "example").otherwise("live")
     order = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
     judged = (
@@ -168,9 +170,10 @@ def secret_report(scanned: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "<secret>", example_owners: int = 3) -> DataFrame:
-    """``docs`` with every live-looking credential replaced by ``mask``.
+    """``docs`` with the value of every live-looking credential replaced by ``mask``.
 
-    Examples that several owners share stay, and so does every other character.
+    Names that values are assigned to stay, and so do examples that several owners share
+    and every other character.
     Overlapping spans become one mask. NULL texts stay NULL.
     """
     live = F.filter("spans", lambda s: s["verdict"] == "live")
@@ -178,6 +181,13 @@ def redact_secrets(docs: DataFrame, mask: str = "<secret>", example_owners: int
     found = found.groupBy("__row").agg(F.first("__live").alias("__live"))
     keyed = docs.withColumn("__row", row_key("doc_id", "text"))
     text = F.col("text")
+
+    def value_of(span: Column) -> Column:
+        match = F.substr(text, span["start"] + 1, span["end"] - span["start"])
+        assigned = span["end"] - F.length(F.regexp_extract(match, ASSIGN, 1))
+        return F.struct(F.when(span["kind"] == "assign", assigned).otherwise(span["start"]).alias("start"), span["end"].alias("end"))
+
+    values = F.array_sort(F.transform("__live", value_of))
     begin = F.struct(F.lit(0).cast("int").alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -189,7 +199,7 @@ def redact_secrets(docs: DataFrame, mask: str = "<secret>", example_owners: int
             F.when(fresh, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
         )
 
-    masked = F.aggregate("__live", begin, cut, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
+    masked = F.aggregate(values, begin, cut, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1, F.length(text))))
     columns = [F.coalesce(masked, text).alias("text") if c == "text" else F.col(c) for c in docs.columns]
     return keyed.join(found, "__row", "left").select(*columns)
 
