@@ -194,10 +194,16 @@ def feed_drain(tx: DataFrame, users: DataFrame, limit: int = PAGE_LIMIT) -> Data
     )
 
 
-def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1, block: int = BLOCK) -> DataFrame:
+def assign_pages(
+    rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1, block: int = BLOCK, each_copy: bool = True
+) -> DataFrame:
     """Add ``page`` to rows with positions, paging greedily in position order:
     ``limit`` rows per page plus the rest of the last position's copies.
 
+    Without ``each_copy``, returns one row per position instead: ``created_at,
+    transaction_id, n, page``, with ``n`` the rows that share it. That is enough to find
+    where pages end, and the rows need not be joined.
+
     1. rows are counted per position and the positions range-partitioned in
        order (checkpointed, so the layout is fixed);
     2. each partition summarises itself as a transfer table: for each possible
@@ -207,6 +213,9 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1,
        executors; the driver chains one table per block, and each block then
        hands its partitions their entry states (one small row per partition);
     4. each partition numbers its positions and the rows join back by position.
+
+    Steps 2 and 4 take a partition's positions in order, some thousand at a time, so
+    their memory doesn't grow with the partition.
     """
     spark = rows.sparkSession
     shared_root(spark)
@@ -220,21 +229,18 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1,
     )
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True).sort_values(["created_at", "transaction_id"], kind="stable")
-        table = _transfer_table(part["n"].to_numpy(dtype=np.int64), limit)
-        yield pd.DataFrame(
-            {
-                "pid": [int(part["_pid"].iloc[0])],
-                "exit_u": [table["exit_u"].to_numpy()],
-                "closed": [table["closed"].to_numpy()],
-            }
-        )
+        pid = None
+        exit_u, closed = _compose([], [], limit)
+        for part in batches:
+            if len(part):
+                pid = int(part["_pid"].iloc[0])
+                table = _transfer_table(part["n"].to_numpy(dtype=np.int64), limit)
+                exit_u, closed = _compose([exit_u, table["exit_u"]], [closed, table["closed"]], limit)
+        if pid is not None:
+            yield pd.DataFrame({"pid": [pid], "exit_u": [exit_u], "closed": [closed]})
 
     tables = (
-        positions.mapInPandas(summarise, TRANSFER_SCHEMA)
+        positions.select("_pid", "n").mapInPandas(summarise, TRANSFER_SCHEMA)
         .withColumn("block", (F.col("pid") / F.lit(block)).cast("long"))
         .checkpoint(eager=True)
     )
@@ -272,18 +278,17 @@ def assign_pages(rows: DataFrame, limit: int = PAGE_LIMIT, first_page: int = 1,
     }
 
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
-        if not frames:
-            return
-        part = pd.concat(frames, ignore_index=True).sort_values(["created_at", "transaction_id"], kind="stable")
-        entry_u, entry_page = entries[int(part["_pid"].iloc[0])]
-        pages = _page_numbers(part["n"].to_numpy(dtype=np.int64), limit, entry_u, entry_page)
-        yield pd.DataFrame(
-            {"created_at": part["created_at"], "transaction_id": part["transaction_id"], "page": pages}
-        )
-
-    numbered = positions.mapInPandas(number, "created_at timestamp_ntz, transaction_id string, page long")
-    return rows.join(numbered, ["created_at", "transaction_id"])
+        state = None
+        for part in batches:
+            if len(part):
+                state, page = entries[int(part["_pid"].iloc[0])] if state is None else (state, page)
+                counts = part["n"].to_numpy(dtype=np.int64)
+                yield part.drop(columns="_pid").assign(page=_page_numbers(counts, limit, state, page))
+                table = _transfer_table(counts, limit)
+                state, page = int(table["exit_u"][state]), page + int(table["closed"][state])
+
+    numbered = positions.mapInPandas(number, "created_at timestamp_ntz, transaction_id string, n long, page long")
+    return rows.join(numbered.drop("n"), ["created_at", "transaction_id"]) if each_copy else numbered
 
 
 # Messages -------------------------------------------------------------------------

@@ -55,16 +55,19 @@ def publish_pages(
         page = last["page"] + 1 if last else 1
         at = (last["position_created_at"], last["position_transaction_id"]) if last else (None, None)
         if max_pages is None:
-            rows = feed.assign_pages(feed.feed_candidates(tx.where(feed.after(*at)), users), limit, first_page=page)
+            rows = feed.feed_candidates(tx.where(feed.after(*at)), users).persist()
         else:
-            rows = feed.feed_extract_page(tx, users, *at, limit).withColumn("page", F.lit(page))
-        rows = rows.persist()
+            rows = feed.feed_extract_page(tx, users, *at, limit).persist()
         try:
             if rows.isEmpty():
                 return
             messages = feed.encode_events(rows).select(F.lit(TOPIC).alias("topic"), "key", "value")
             batches.write_batch(messages, sink.path, page)
-            ends = rows.groupBy("page").agg(F.count(F.lit(1)).alias("n"), F.max(feed.position()).alias("p"))
+            if max_pages is None:
+                paged = feed.assign_pages(rows, limit, first_page=page, each_copy=False)
+            else:
+                paged = rows.withColumns({"page": F.lit(page), "n": F.lit(1)})
+            ends = paged.groupBy("page").agg(F.sum("n").alias("n"), F.max(feed.position()).alias("p"))
             log = ends.select(F.lit(run), F.col("page").cast("int"), "n", "p.created_at", "p.transaction_id").toDF(*LOG_SCHEMA.names)
             path = batches.write_batch(log, log_location, page)
         finally:

@@ -3,7 +3,9 @@
 import datetime as dt
 import json
 import os
+from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,33 @@ def test_drain_equals_sequential_paging(spark, many_partitions, tables, limit, b
         ), k
 
 
+def test_paging_memory_does_not_grow_with_a_partition(spark, monkeypatch):
+    """Pages continue across the batches in which a partition is read; none is joined to
+    a whole partition in memory."""
+    rows = spark.range(3000).select(
+        (F.lit("2026-02-01").cast("timestamp") + F.make_dt_interval(secs=F.col("id") % 700)).cast("timestamp_ntz").alias("created_at"),
+        (F.col("id") % 1400).cast("string").alias("transaction_id"),
+    )
+
+    def whole(*args, **kwargs):
+        raise MemoryError("a whole partition was put together")
+
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "64")
+    monkeypatch.setattr(feed, "pd", SimpleNamespace(DataFrame=pd.DataFrame, concat=whole))
+    try:
+        positions = feed.assign_pages(rows, 50, each_copy=False).collect()
+        paged = feed.assign_pages(rows, 50).groupBy("page").count().collect()
+    finally:
+        spark.conf.set(key, old)
+    expected = _sequential_pages(rows.collect(), 50)
+    found = {}
+    for r in positions:
+        found[r["page"]] = found.get(r["page"], 0) + r["n"]
+    assert found == dict(map(tuple, paged)) == {i: len(p) for i, p in enumerate(expected, start=1)}
+
+
 def test_page_after_position_and_cursor(spark, tables):
     tx, users = tables
     tx = _tied(tx)
