@@ -411,14 +411,13 @@ def publish_transaction_feed(
         known_users = read_users()
         if batch_id and batch_id % retry_every == 0:
             _retry_waiting(spark, known_users, sink, state_root, step - 1)
-        batch.persist()
+        rows = feed_candidates(batch, known_users).persist()
         try:
-            rows = feed_candidates(batch, known_users)
             before = batches.latest_batch(spark, pages_location, before=step)
             last_page = 0
             if before is not None:
                 last_page = spark.read.schema(PAGE_POSITION_SCHEMA).parquet(before).agg(F.max("page")).first()[0] or 0
-            paged = assign_pages(rows, page_limit, first_page=last_page + 1) if page_limit else rows.withColumn(
+            paged = assign_pages(rows, page_limit, first_page=last_page + 1, each_copy=False) if page_limit else rows.withColumn(
                 "page", F.lit(last_page + 1).cast("bigint")
             )
             messages = encode_events(rows).select(F.lit(_topic_name(sink)).alias("topic"), "key", "value")
@@ -432,7 +431,7 @@ def publish_transaction_feed(
             )
             batches.write_batch(ends, pages_location, step)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     last = batches.latest_step(spark, pages_location)
     if last:
