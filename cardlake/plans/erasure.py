@@ -22,6 +22,10 @@ from cardlake.plans import batch
 from cardlake.schemas import TRANSACTIONS_SCHEMA, USERS_SCHEMA
 from cardlake.sources import fs, layers
 
+# So many ids take some 100 MB. Up to that, tasks get the whole list, and the stored rows
+# are searched where they are read, not shuffled to the ids.
+LISTED_IDS = 1_000_000
+
 REPORT_SCHEMA = "relation_name string, rows_removed long, row_count long"
 
 
@@ -50,13 +54,20 @@ def erase_rows(
     return removed, total - removed
 
 
+def requested_ids(users: DataFrame) -> tuple[DataFrame, int]:
+    """The different ids in ``users``, and their number."""
+    ids = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    count = ids.count()
+    return F.broadcast(ids) if count <= LISTED_IDS else ids, count
+
+
 def erase_users(spark: SparkSession, users: DataFrame, bronze_root: str, silver_root: str, marts_root: str) -> DataFrame:
     """Carries out erasure requests for the ids in ``users`` (``user_id``, compared exactly).
 
     Covers the snapshots of all dates, the cleaned layer, staging and both marts. Returns
     ``relation_name, rows_removed, row_count`` for the snapshots, staging and the marts.
     """
-    erased = users.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    erased, requests = requested_ids(users)
     report: dict[str, list[int]] = {}
     dates: list[str] = []
     for relation, table, schema in (
@@ -71,7 +82,7 @@ def erase_users(spark: SparkSession, users: DataFrame, bronze_root: str, silver_
     names = ("stg_transactions", "daily_summary", "user_metrics")
     before = {name: spark.table(name).count() for name in names}
     tx, known = batch.read_snapshots(spark, bronze_root, dt.date.fromisoformat(max(dates)))
-    if not erased.isEmpty():
+    if requests:
         batch.marts_refresh(spark, tx, known, marts_root)
     for name in names:
         after = spark.table(name).count()

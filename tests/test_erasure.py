@@ -12,6 +12,7 @@ from cardlake.schemas import TRANSACTIONS_SCHEMA
 from cardlake.session import new_run_dir
 from cardlake.sources import layers
 from cardlake.sources.tables import read_transactions, read_users
+from tests.plans import plan_text
 
 AT = dt.datetime(2026, 3, 3)
 
@@ -53,6 +54,23 @@ def test_no_relation_names_an_erased_user(spark, stored):
     assert _erase(spark, erased.limit(0), root) == again
 
 
+def test_few_requests_do_not_shuffle_stored_rows(spark, monkeypatch):
+    ids = spark.range(50).select(F.col("id").cast("string").alias("user_id"))
+    stored = spark.range(1000).select(F.col("id").cast("string").alias("user_id"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        for most, join in ((50, "BroadcastHashJoin"), (49, "SortMergeJoin")):
+            monkeypatch.setattr(erasure, "LISTED_IDS", most)
+            erased, count = erasure.requested_ids(ids.unionByName(ids))
+            left = stored.join(erased, "user_id", "left_anti")
+            assert count == 50 and left.count() == 950
+            assert join in plan_text(left, "simple")
+    finally:
+        spark.conf.set(key, old)
+
+
 def test_files_without_the_user_stay(spark):
     root = new_run_dir(spark, "test_erasure_files")
     schema = TRANSACTIONS_SCHEMA
