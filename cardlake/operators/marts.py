@@ -16,11 +16,22 @@ from cardlake.functions.money import exact_mean, money_mean, money_sum, pct, std
 
 def daily_summary(stg: DataFrame) -> DataFrame:
     """Per day, category and currency (raw text, NULL its own group): volume,
-    amount statistics, fraud and failure counts and exact distinct users."""
+    amount statistics, fraud and failure counts and exact distinct users.
+
+    Users are counted apart: in one aggregate, every statistic would be shuffled once
+    per user of a group."""
+    keys = ["transaction_date", "category", "currency"]
     tx_count = F.count(F.lit(1))
     fraud = F.count_if(F.col("is_fraud"))
+    users = (
+        stg.select(*[F.col(k).alias(f"_{k}") for k in keys], "user_id")
+        .distinct()
+        .groupBy(*[f"_{k}" for k in keys])
+        .agg(F.count("user_id").alias("unique_users"))
+    )
+    same_group = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
     return (
-        stg.groupBy("transaction_date", "category", "currency")
+        stg.groupBy(*keys)
         .agg(
             tx_count.alias("tx_count"),
             money_sum("amount").alias("total_amount"),
@@ -31,8 +42,9 @@ def daily_summary(stg: DataFrame) -> DataFrame:
             fraud.alias("fraud_count"),
             pct(fraud, tx_count).alias("fraud_rate_pct"),
             F.count_if(F.col("status") == F.lit("failed")).alias("failed_count"),
-            F.count_distinct("user_id").alias("unique_users"),
         )
+        .join(users, same_group)
+        .drop(*[f"_{k}" for k in keys])
         .orderBy(F.desc("transaction_date"), F.desc("total_amount"))
     )
 

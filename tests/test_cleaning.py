@@ -11,6 +11,7 @@ from cardlake.operators import clean
 from cardlake.schemas import TRANSACTION_COLUMNS
 from cardlake.sources.tables import read_transactions, read_users
 from tests.fixtures import ts, tx_frame
+from tests.plans import plan_text
 
 SCALES = ["sf0.001", "odd"]
 
@@ -37,6 +38,22 @@ def test_dedup_is_deterministic(tables):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+@pytest.mark.parametrize("sent", [clean.SENT_HASHES, 1])
+def test_dedup_of_a_stored_table_gives_the_same_rows(spark, tmp_path, monkeypatch, sent):
+    # Made-up rows: single ids, whole and differing copies, and rows without an id.
+    row = lambda i, user, hour: (i, user, D("5.00"), "USD", "dining", "m", "completed", False, ts(f"2024-01-01 {hour}:00:00"))
+    rows = [row("A", "U1", 10), row("B", "U1", 10), row("B", "U1", 10), row("C", "U1", 10), row("C", "U2", 11), row(None, "U1", 10), row(None, "U3", 12)]
+    tx_frame(spark, rows).repartition(5).write.parquet(f"{tmp_path}/tx")
+    tx = spark.read.parquet(f"{tmp_path}/tx")
+    monkeypatch.setattr(clean, "SENT_HASHES", sent)
+    out = clean.dedup_stored_transactions(tx)
+    assert out.columns == TRANSACTION_COLUMNS
+    got = sorted((r["transaction_id"] or "", r["user_id"]) for r in out.collect())
+    assert got == [("", "U3"), ("A", "U1"), ("B", "U1"), ("C", "U2")]
+    # Only with too many repeated ids are all rows shuffled whole.
+    assert ("Union" in plan_text(out)) == (sent > 1)
+
+
 def test_normalize_is_idempotent_and_keeps_rows(tables):
     tx, _ = tables
     once = clean.normalize_strings(tx)

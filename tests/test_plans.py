@@ -16,6 +16,18 @@ def test_marts_have_no_python_and_push_filters(spark, sf0001):
     assert "PushedFilters: [IsNotNull(amount), GreaterThan(amount,0.00)]" in plan_text(stg)
 
 
+def test_daily_summary_shuffles_no_statistic_per_user(spark, sf0001):
+    plan = plan_text(marts.daily_summary(clean.stg_core(read_transactions(spark, sf0001))), "simple")
+    per_user = [line for line in plan.splitlines() if "Aggregate(keys=" in line and "user_id" in line.split("functions=")[0]]
+    assert per_user and all("functions=[]" in line for line in per_user)
+
+
+def test_staging_joins_users_before_it_adds_features(spark, sf0001):
+    tx, users = read_transactions(spark, sf0001), read_users(spark, sf0001)
+    plan = plan_text(clean.stg_transactions(tx, users), "simple")
+    assert "amount_bucket" not in plan[plan.index("Join") :]
+
+
 def test_lookback_reaches_scan_and_prunes_columns(spark, sf0001):
     plan = plan_text(jobs.hourly_volume_job(spark, sf0001))
     assert "GreaterThan(created_at" in plan
